@@ -7,12 +7,13 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinetally.functions.text import title_words
 from cinetally.plans import inputs
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc_casefold(titles: pd.Series) -> pd.Series:
     """Unicode NFC then full case folding (Spark has no built-in for either)."""
     return titles.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).casefold())
