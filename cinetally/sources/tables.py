@@ -59,8 +59,8 @@ def read_text_files(spark: SparkSession, location: str, root: str | None = None)
     relative to ``root`` (default: ``location``).
     """
     root = (root or location).rstrip("/")
-    raw = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-           .text(location)
+    raw = (spark.read.option("recursiveFileLookup", "true")
+           .text(location, wholetext=True)
            .select(F.input_file_name().alias("uri"), F.col("value")))
     rel = F.regexp_replace(F.expr("url_decode(uri)"), r"^.*?" + _escape(root) + "/", "")
     lines = F.split(F.col("value"), "\r\n|\r|\n", -1)

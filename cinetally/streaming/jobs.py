@@ -100,7 +100,7 @@ def daily_ratings(spark: SparkSession, landing: str, out_dir: str | None = None,
 
 def approx_daily_raters(spark: SparkSession, landing: str, out_dir: str | None = None,
                         checkpoint_dir: str | None = None, files_per_batch: int = 1,
-                        rsd: float = 0.01) -> DataFrame:
+                        rsd: float = 0.02) -> DataFrame:
     """Per event day: exact rows and a HyperLogLog++ estimate of distinct raters."""
     out, ckpt = _dirs(spark, out_dir, checkpoint_dir, "stream_daily_raters")
     rows = valid_ratings(line_stream(spark, landing, files_per_batch)).where(

@@ -86,3 +86,23 @@ def test_release_year(spark):
     df = spark.createDataFrame([(t,) for t in titles], "t string")
     assert [r.y for r in df.select(release_year(F.col("t")).alias("y")).collect()] == [
         2001, 2001, None, None, None, None]
+
+
+def test_read_text_files_and_key_value_reports(spark, tmp_path):
+    from cinetally.sources.reports import read_key_value
+    from cinetally.sources.tables import read_text_files
+
+    root = tmp_path / "text"
+    (root / "000").mkdir(parents=True)
+    (root / "000" / "doc-1.txt").write_bytes("one two\r\nthree\rfour\n\nfive\n".encode())
+    (root / "000" / "doc-2.txt").write_bytes("no final newline".encode())
+    got = sorted((r.path, r.line_no, r.line) for r in read_text_files(spark, str(root)).collect())
+    assert got == [("000/doc-1.txt", 1, "one two"), ("000/doc-1.txt", 2, "three"),
+                   ("000/doc-1.txt", 3, "four"), ("000/doc-1.txt", 4, ""),
+                   ("000/doc-1.txt", 5, "five"), ("000/doc-2.txt", 1, "no final newline")]
+    report = tmp_path / "report"
+    report.mkdir()
+    # A title holding a tab, and a line without any tab (null title).
+    (report / "part-00000").write_text("00011\tA\tB\n00002\n", encoding="utf-8")
+    rows = [(r.key, r.value) for r in read_key_value(spark, str(report)).collect()]
+    assert rows == [("00011", "A\tB"), ("00002", None)]
