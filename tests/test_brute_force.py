@@ -108,3 +108,26 @@ def test_als_predictions_are_finite(spark, folder):
     split = recommend.leave_last_out_split(spark, folder).toPandas()
     assert len(pred) == (split.split == "test").sum()
     assert pd.Series(pred.prediction).notna().all()
+
+
+def test_co_rating_sums_brute_force(spark):
+    from cinetally.operators.pairs import co_rating_sums
+
+    # Made-up ratings: user "bulk" rates every movie; others rate a few.
+    rows = [("bulk", f"m{j}", float(1 + j % 5)) for j in range(30)]
+    rows += [(f"u{i}", f"m{(i * 7 + j) % 30}", float(1 + (i + j) % 5))
+             for i in range(40) for j in range(4)]
+    df = spark.createDataFrame(rows, "user_id string, movie_id string, rating double")
+    df = df.dropDuplicates(["user_id", "movie_id"])
+    got = co_rating_sums(df, cells=64).toPandas()
+    pdf = df.toPandas()
+    m = pdf.merge(pdf, on="user_id")
+    m = m[m.movie_id_x < m.movie_id_y]
+    m["p"], m["a2"], m["b2"] = m.rating_x * m.rating_y, m.rating_x ** 2, m.rating_y ** 2
+    want = m.groupby(["movie_id_x", "movie_id_y"]).agg(
+        n=("p", "size"), dot=("p", "sum"), a2=("a2", "sum"), b2=("b2", "sum")).reset_index()
+    g = {(r.movie_a, r.movie_b): (r.n_common, r.dot, r.sum_a2, r.sum_b2) for r in got.itertuples()}
+    w = {(r.movie_id_x, r.movie_id_y): (r.n, r.dot, r.a2, r.b2) for r in want.itertuples()}
+    assert g.keys() == w.keys()
+    for k, v in w.items():
+        assert g[k][0] == v[0] and all(math.isclose(a, b) for a, b in zip(g[k][1:], v[1:]))
