@@ -117,7 +117,8 @@ FROM (SELECT movie_id, 'm' AS src FROM accepted UNION ALL SELECT movie_id, 'r' F
 GROUP BY movie_id"""
 
 RATING_STATS_PER_MOVIE = BOTH + """
-SELECT s.*, c.title FROM (
+SELECT s.movie_id, c.title, s.n_ratings, s.mean_rating, s.min_rating, s.max_rating,
+       s.stddev_rating FROM (
   SELECT movie_id, count(*)::BIGINT AS n_ratings, avg(rating) AS mean_rating,
          min(rating) AS min_rating, max(rating) AS max_rating, stddev_samp(rating) AS stddev_rating
   FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id) s LEFT JOIN catalog c USING (movie_id)"""
