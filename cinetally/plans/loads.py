@@ -83,12 +83,10 @@ def catalog_upsert(spark: SparkSession, folder: str, table_dir: str | None = Non
     """Merge catalog files into the movie table; the last accepted line per id wins."""
     table = table_dir or fresh_dir(spark, "catalog_table")
     lines = inputs.movie_lines(spark, folder)
-    quarantine = os.path.join(table, "rejected")
 
     def parse(chosen):
         parsed = catalog_source.parse_movie_lines(chosen)
-        parsed.rejected.write.mode("append").parquet(quarantine)
-        return parsed.rows
+        return parsed.rows, {"rejected": parsed.rejected}
 
     while loads.merge_run(spark, table, lines, parse, upserts.merge_catalog, files_per_run):
         pass

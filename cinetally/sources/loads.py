@@ -98,16 +98,24 @@ def merge_run(spark: SparkSession, table_dir: str, lines: DataFrame,
               max_files: int | None = None) -> bool:
     """Merge the not yet applied files of ``lines`` into a keyed table, as one run.
 
-    The new table is written as a whole new state folder, then the run's files are
-    logged; the latest logged run names the current state. Returns False when no
-    file was pending.
+    ``parse`` returns the rows to merge, or ``(rows, {name: side_output})``; side
+    outputs (such as rejected lines) go to ``<name>/batch=<id>/`` and count once the
+    run is logged (read them with ``read_loaded``). The new table is written as a
+    whole new state folder, then the run's files are logged; the latest logged run
+    names the current state. Returns False when no file was pending.
     """
     files = pending_files(spark, lines, table_dir, max_files)
     if files.limit(1).count() == 0:
         return False
     chosen = lines.join(files, "path", "left_semi")
-    merged = merge(current_state(spark, table_dir), parse(chosen))
+    parsed = parse(chosen)
+    side_outputs = {}
+    if isinstance(parsed, tuple):
+        parsed, side_outputs = parsed
+    merged = merge(current_state(spark, table_dir), parsed)
     batch = new_batch_id()
+    for name, extra in side_outputs.items():
+        extra.write.mode("overwrite").parquet(os.path.join(table_dir, name, f"batch={batch}"))
     merged.write.mode("overwrite").parquet(os.path.join(table_dir, "state", batch))
     _log_files(spark, table_dir, batch, files)
     return True

@@ -71,6 +71,8 @@ def test_catalog_upsert_in_path_order(spark, make_tables):
         ("10", "Ten (fixed)", "X|Y", "movies/2.csv", 1),
         ("11", "Eleven", "Y", "movies/1.csv", 3),
         ("13", "Thirteen", "Z", "movies/2.csv", 2)]
+    rejected = load_store.read_loaded(spark, table, "rejected")
+    assert rows(rejected, ["path", "line_no", "reason"]) == [("movies/1.csv", 4, "missing_title")]
 
 
 def test_catalog_history_versions(spark, make_tables):
