@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinetally.session import checkpointed
+
 
 def _as_columns(order: list) -> list:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -27,9 +29,8 @@ def row_numbers(rows: DataFrame, order: list, name: str = "rank",
     spark = rows.sparkSession
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     order_cols = _as_columns(order)
-    ranged = (rows.repartitionByRange(n, *order_cols)
-              .withColumn("__part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = checkpointed(rows.repartitionByRange(n, *order_cols)
+                          .withColumn("__part", F.spark_partition_id()))
     sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0))

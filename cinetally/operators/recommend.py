@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.ranking import row_numbers
+from cinetally.session import checkpointed
 
 
 def leave_last_out(latest: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def biases(ratings: DataFrame, rounds: int = 10, reg: float = 10.0, mu: float |
     round joins the ratings with one side's biases (one row per id) and aggregates by
     the other id; the small bias tables are checkpointed to keep lineage short.
     """
-    rows = ratings.select("user_id", "movie_id", "rating").checkpoint()
+    rows = checkpointed(ratings.select("user_id", "movie_id", "rating"))
     if mu is None:
         mu = rows.agg(F.avg("rating")).first()[0]
     users = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn(
@@ -53,14 +54,14 @@ def biases(ratings: DataFrame, rounds: int = 10, reg: float = 10.0, mu: float |
                   .groupBy("movie_id").agg(
                       F.count(F.lit(1)).alias("n"),
                       (F.sum(F.col("rating") - F.lit(mu) - F.col("bu"))).alias("s"))
-                  .select("movie_id", "n", (F.col("s") / (F.lit(reg) + F.col("n"))).alias("bias"))
-                  .checkpoint())
+                  .select("movie_id", "n", (F.col("s") / (F.lit(reg) + F.col("n"))).alias("bias")))
+        movies = checkpointed(movies)
         users = (rows.join(movies.select("movie_id", F.col("bias").alias("bi")), "movie_id")
                  .groupBy("user_id").agg(
                      F.count(F.lit(1)).alias("n"),
                      (F.sum(F.col("rating") - F.lit(mu) - F.col("bi"))).alias("s"))
-                 .select("user_id", "n", (F.col("s") / (F.lit(reg) + F.col("n"))).alias("bias"))
-                 .checkpoint())
+                 .select("user_id", "n", (F.col("s") / (F.lit(reg) + F.col("n"))).alias("bias")))
+        users = checkpointed(users)
     return mu, movies, users
 
 

@@ -60,3 +60,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "cinetally", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(rows):
+    """A reliable checkpoint of ``rows`` in the shared folder (cuts the lineage).
+
+    The rows are cached while the checkpoint is written, so they are computed once.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows.persist()
+    try:
+        return rows.checkpoint(eager=True)
+    finally:
+        rows.unpersist()
