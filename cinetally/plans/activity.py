@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinetally.functions.calendar import utc_day, utc_month, utc_week_start, utc_year
 from cinetally.operators.keyed import attach_titles
 from cinetally.operators.movies import rated
 from cinetally.operators.ranking import top_per_group
@@ -28,7 +29,7 @@ def user_activity(spark: SparkSession, folder: str) -> DataFrame:
 def daily_active_raters(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raters, rows and distinct movies per UTC day."""
     rows = _timed(spark, folder).where(F.col("user_id").isNotNull())
-    return rows.groupBy(F.to_date("ts").alias("day")).agg(
+    return rows.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("movie_id").alias("n_movies"))
 
@@ -36,7 +37,7 @@ def daily_active_raters(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings, mean, distinct raters and distinct movies per calendar month."""
     rows = rated(_timed(spark, folder))
-    return rows.groupBy(F.trunc(F.to_date("ts"), "month").alias("month")).agg(
+    return rows.groupBy(utc_month(F.col("ts")).alias("month")).agg(
         F.count("rating").alias("n_ratings"), F.avg("rating").alias("mean_rating"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("movie_id").alias("n_movies"))
@@ -45,7 +46,7 @@ def monthly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
 def yearly_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per (event year, rating value) and their share of the year."""
     rows = rated(_timed(spark, folder))
-    counts = rows.groupBy(F.year("ts").alias("year"), "rating").agg(
+    counts = rows.groupBy(utc_year(F.col("ts")).alias("year"), "rating").agg(
         F.count(F.lit(1)).alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("year")))
 
@@ -53,7 +54,7 @@ def yearly_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_top_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most-rated movies of every ISO week (weeks start on Monday, UTC)."""
     rows = _timed(spark, folder)
-    counts = rows.groupBy(F.to_date(F.date_trunc("week", "ts")).alias("week_start"),
+    counts = rows.groupBy(utc_week_start(F.col("ts")).alias("week_start"),
                           "movie_id").agg(F.count(F.lit(1)).alias("n_rows"))
     ranked = top_per_group(counts, ["week_start"], [F.col("n_rows").desc(), "movie_id"], k)
     return attach_titles(ranked, inputs.catalog(spark, folder)).select(
@@ -63,7 +64,7 @@ def weekly_top_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFram
 def cumulative_ratings_per_movie(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's rows per month and its running total to date."""
     rows = _timed(spark, folder)
-    monthly = rows.groupBy("movie_id", F.trunc(F.to_date("ts"), "month").alias("month")).agg(
+    monthly = rows.groupBy("movie_id", utc_month(F.col("ts")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_month"))
     w = Window.partitionBy("movie_id").orderBy("month").rowsBetween(
         Window.unboundedPreceding, 0)
@@ -73,7 +74,7 @@ def cumulative_ratings_per_movie(spark: SparkSession, folder: str) -> DataFrame:
 def user_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Active raters per (first-rating month, months since then)."""
     rows = _timed(spark, folder).where(F.col("user_id").isNotNull())
-    months = rows.select("user_id", F.trunc(F.to_date("ts"), "month").alias("month")).distinct()
+    months = rows.select("user_id", utc_month(F.col("ts")).alias("month")).distinct()
     cohorts = months.groupBy("user_id").agg(F.min("month").alias("cohort"))
     joined = months.join(cohorts, "user_id")
     since = (F.months_between("month", "cohort")).cast("int")

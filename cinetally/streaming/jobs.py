@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.functions.calendar import utc_day
 from cinetally.operators.words import explode_tokens
 from cinetally.session import fresh_dir
 from cinetally.sources.ratings import valid_ratings
@@ -91,7 +92,7 @@ def daily_ratings(spark: SparkSession, landing: str, out_dir: str | None = None,
     out, ckpt = _dirs(spark, out_dir, checkpoint_dir, "stream_daily_ratings")
     rows = valid_ratings(line_stream(spark, landing, files_per_batch)).where(
         F.col("rating").isNotNull() & F.col("ts").isNotNull())
-    agg = rows.groupBy(F.to_date("ts").alias("day"), "movie_id").agg(
+    agg = rows.groupBy(utc_day(F.col("ts")).alias("day"), "movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
     _run(agg, out, ckpt)
     return latest_updates(spark, out, ["day", "movie_id"]).select(
@@ -105,7 +106,7 @@ def approx_daily_raters(spark: SparkSession, landing: str, out_dir: str | None =
     out, ckpt = _dirs(spark, out_dir, checkpoint_dir, "stream_daily_raters")
     rows = valid_ratings(line_stream(spark, landing, files_per_batch)).where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    agg = rows.groupBy(F.to_date("ts").alias("day")).agg(
+    agg = rows.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users"))
     _run(agg, out, ckpt)
