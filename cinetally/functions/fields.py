@@ -17,7 +17,7 @@ _CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 def strip_bom(line: Column) -> Column:
     """Drop one leading byte-order mark (U+FEFF)."""
-    return F.regexp_replace(line, "^﻿", "")
+    return F.when(line.startswith("﻿"), F.substr(line, F.lit(2))).otherwise(line)
 
 
 def csv_fields(line: Column) -> Column:
@@ -36,9 +36,13 @@ def plain_fields(line: Column) -> Column:
 
 
 def decode_field(raw: Column) -> Column:
-    """Remove the quotes around a quoted field; doubled quotes become one."""
-    inner = F.replace(F.regexp_extract(raw, r'^"(.*)"$', 1), F.lit('""'), F.lit('"'))
-    return F.when(raw.rlike(r'^".*"$'), inner).otherwise(raw)
+    """Remove the quotes around a quoted field; doubled quotes become one.
+
+    ``raw`` should be a plain column or array element: it is referenced several times.
+    """
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).otherwise(raw)
 
 
 def present(value: Column) -> Column:

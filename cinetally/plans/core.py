@@ -73,16 +73,29 @@ def word_count(spark: SparkSession, folder: str, out_dir: str | None = None,
 
 
 def ingest_ratings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the typed ratings table and the quarantine; return the ratings table.
+    """Write the typed ratings table and the quarantine in one pass; return the ratings.
 
-    ``out_dir/ratings`` holds valid rows; ``out_dir/rejected`` holds lines without a
-    movie id with path, line_no and reason. Headers are dropped.
+    One scan and one parse feed a single write partitioned by line kind:
+    ``out_dir/kind=valid`` is the typed ratings table and ``out_dir/kind=rejected``
+    holds lines without a movie id with path, line_no, line and reason. Headers are
+    dropped.
     """
     out = out_dir or fresh_dir(spark, "ingest_ratings")
-    parsed = ratings_source.parse_ratings(inputs.rating_lines(spark, folder))
-    write_table(parsed.rejected, os.path.join(out, "rejected"))
-    write_table(parsed.rows, os.path.join(out, "ratings"))
-    return spark.read.parquet(os.path.join(out, "ratings"))
+    parsed = ratings_source.classify_rating_lines(inputs.rating_lines(spark, folder))
+    rejected = F.col("kind") == ratings_source.REJECTED
+    (parsed.where(F.col("kind") != ratings_source.HEADER)
+     .select(*ratings_source.RATING_COLUMNS,
+             F.when(rejected, F.col("line")).alias("line"),
+             F.when(rejected, F.col("reason")).alias("reason"), "kind")
+     .write.mode("errorifexists").partitionBy("kind").parquet(out))
+    return spark.read.parquet(os.path.join(out, f"kind={ratings_source.VALID}")).select(
+        *ratings_source.RATING_COLUMNS)
+
+
+def rejected_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine written by ``ingest_ratings`` into ``out_dir``."""
+    return spark.read.parquet(os.path.join(out_dir, f"kind={ratings_source.REJECTED}")).select(
+        "path", "line_no", "line", "reason")
 
 
 def ingest_movies(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

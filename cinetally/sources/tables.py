@@ -39,16 +39,26 @@ def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     than the session has cores (a table written as one or two row groups) is spread
     round-robin first. Large inputs have many splits and are left as they are.
     """
-    lines = spark.read.schema(LINE_SCHEMA).parquet(table_path(folder, name))
-    return spread(lines)
+    path = table_path(folder, name)
+    lines = spark.read.schema(LINE_SCHEMA).parquet(path)
+    return spread(lines, path)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+# Split counts already seen, by (input path, cores): inputs are immutable deliveries,
+# and asking costs a planning pass over the file listing.
+_FEW_SPLITS: dict = {}
+
+
+def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
     """Round-robin ``rows`` over all cores when the scan has fewer splits than cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
+    memo = (key, cores) if key else None
+    few = _FEW_SPLITS.get(memo) if memo else None
+    if few is None:
+        few = rows.rdd.getNumPartitions() < cores
+        if memo:
+            _FEW_SPLITS[memo] = few
+    return rows.repartition(cores) if few else rows
 
 
 def read_text_files(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:

@@ -70,3 +70,15 @@ def test_staged_report_reload(spark, movie_folder):
     assert got == sorted([(1, "Été à Nice (1972)"), (10, "Ten Votes (2010)"),
                           (11, "Harbor Lights (1995)"), (12, "Long Road, The (2001)"),
                           (13, 'Say "Hello" (1988)'), (14, "Exactly Four (1999)")])
+
+
+def test_ingest_ratings_writes_table_and_quarantine(spark, make_tables):
+    # Made-up rating lines: a header, a valid row and two rejects.
+    folder = make_tables({"rating_lines": {"r.csv": [
+        "userId,movieId,rating,timestamp", "1,2,3.5,10", "3", "4,,5.0,1"]}})
+    out = out_path()
+    rows = core.ingest_ratings(spark, folder, out_dir=out).collect()
+    assert [(r.user_id, r.movie_id, r.rating) for r in rows] == [("1", "2", 3.5)]
+    rejected = sorted((r.line_no, r.line, r.reason)
+                      for r in core.rejected_ratings(spark, out).collect())
+    assert rejected == [(3, "3", "missing_movie_id"), (4, "4,,5.0,1", "missing_movie_id")]
