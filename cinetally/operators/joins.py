@@ -1,0 +1,22 @@
+"""Joins with a side that is small by construction, broadcast only after measuring it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cinetally.session import checkpointed
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = 2_000_000) -> DataFrame:
+    """Join ``big`` with ``small`` (such as one summary row per file or per user).
+
+    ``small`` is materialized and counted first. Up to ``max_rows`` rows it is
+    broadcast, so ``big`` is never shuffled for the join; above that both sides are
+    shuffled (a sort-merge join), never broadcasting ``big``.
+    """
+    fixed = checkpointed(small)
+    if fixed.count() <= max_rows:
+        return big.join(F.broadcast(fixed), on, how)
+    return big.join(fixed.hint("merge"), on, how)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetally.operators import upserts
+from cinetally.operators.joins import join_small
 from cinetally.plans import inputs
 from cinetally.session import fresh_dir
 from cinetally.sources import catalog as catalog_source
@@ -141,19 +142,19 @@ def late_ratings_report(spark: SparkSession, folder: str, slack_seconds: int = 8
     earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     # One row per delivered file: the running maximum runs over file summaries only.
     marks = per_file.select("path", F.max("file_max").over(earlier).alias("w"))
-    joined = rows.join(marks, "path")
+    joined = join_small(rows, marks, "path")
     lateness = F.unix_seconds("w") - F.unix_seconds("ts")
     return joined.where(F.col("w").isNotNull() & (lateness > slack_seconds)).select(
         "path", "line_no", "user_id", "movie_id", "ts", lateness.alias("lateness_seconds"))
 
 
 def incremental_ratings_load(spark: SparkSession, folder: str, table_dir: str | None = None,
-                             files_per_run: int | None = 4) -> DataFrame:
+                             files_per_run: int | None = None) -> DataFrame:
     """Load rating files not loaded before, run by run, and return the loaded table.
 
-    Each run parses at most ``files_per_run`` pending files, appends their rows and
-    quarantined lines, then logs the files. Rerunning after a stop resumes where the
-    log ends; a file already logged is never loaded again.
+    Each run parses the pending files (at most ``files_per_run``; all by default),
+    appends their rows and quarantined lines, then logs the files. Rerunning after a
+    stop resumes where the log ends; a file already logged is never loaded again.
     """
     table = table_dir or fresh_dir(spark, "ratings_table")
     lines = inputs.rating_lines(spark, folder)
@@ -161,7 +162,7 @@ def incremental_ratings_load(spark: SparkSession, folder: str, table_dir: str |
         files = loads.pending_files(spark, lines, table, files_per_run)
         if files.limit(1).count() == 0:
             break
-        parsed = ratings_source.parse_ratings(lines.join(files, "path", "left_semi"))
+        parsed = ratings_source.parse_ratings(loads.lines_of(lines, files))
         loads.append_batch(spark, table, parsed.rows, files, {"rejected": parsed.rejected})
     return loads.read_loaded(spark, table).select(*ratings_source.RATING_COLUMNS)
 

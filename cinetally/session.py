@@ -16,7 +16,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """Create (or reuse) a session with the settings the jobs assume.
 
     Timestamps are interpreted in UTC; adaptive execution coalesces small shuffle
-    partitions and splits skewed join partitions at run time.
+    partitions, splits skewed join partitions and turns a join into a broadcast only
+    when a side's measured size is under 32 MB.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -26,6 +27,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Broadcast only sides whose size was measured at run time: static estimates
+        # of compressed, filtered scans can be far below the real size.
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -51,6 +51,18 @@ def pending_files(spark: SparkSession, lines: DataFrame, table_dir: str,
     return paths
 
 
+def lines_of(lines: DataFrame, files: DataFrame, list_limit: int = 1000) -> DataFrame:
+    """Lines of the chosen files.
+
+    A short file list becomes an ``IN`` filter that the Parquet scan uses to skip row
+    groups by path statistics; a long one is a semi-join.
+    """
+    few = [r.path for r in files.limit(list_limit + 1).collect()]
+    if len(few) <= list_limit:
+        return lines.where(F.col("path").isin(few))
+    return lines.join(files, "path", "left_semi")
+
+
 def _log_files(spark: SparkSession, table_dir: str, batch: str, files: DataFrame) -> None:
     entries = files.select(F.lit(batch).alias("batch"), "path")
     entries.write.mode("append").parquet(os.path.join(table_dir, "log"))
@@ -107,8 +119,7 @@ def merge_run(spark: SparkSession, table_dir: str, lines: DataFrame,
     files = pending_files(spark, lines, table_dir, max_files)
     if files.limit(1).count() == 0:
         return False
-    chosen = lines.join(files, "path", "left_semi")
-    parsed = parse(chosen)
+    parsed = parse(lines_of(lines, files))
     side_outputs = {}
     if isinstance(parsed, tuple):
         parsed, side_outputs = parsed
