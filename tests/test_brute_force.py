@@ -119,7 +119,7 @@ def test_co_rating_sums_brute_force(spark):
              for i in range(40) for j in range(4)]
     df = spark.createDataFrame(rows, "user_id string, movie_id string, rating double")
     df = df.dropDuplicates(["user_id", "movie_id"])
-    got = co_rating_sums(df, cells=64).toPandas()
+    got = co_rating_sums(df, cells=64, chunk_users=8).toPandas()
     pdf = df.toPandas()
     m = pdf.merge(pdf, on="user_id")
     m = m[m.movie_id_x < m.movie_id_y]
@@ -131,3 +131,15 @@ def test_co_rating_sums_brute_force(spark):
     assert g.keys() == w.keys()
     for k, v in w.items():
         assert g[k][0] == v[0] and all(math.isclose(a, b) for a, b in zip(g[k][1:], v[1:]))
+
+
+def test_co_rating_sums_single_chunk_filter(spark):
+    from cinetally.operators.pairs import co_rating_sums
+
+    # Made-up ratings: three users share movies a and b, two share b and c.
+    rows = [("u1", "a", 1.0), ("u1", "b", 2.0), ("u2", "a", 3.0), ("u2", "b", 1.0),
+            ("u3", "a", 2.0), ("u3", "b", 2.0), ("u3", "c", 5.0), ("u1", "c", 4.0)]
+    df = spark.createDataFrame(rows, "user_id string, movie_id string, rating double")
+    got = {(r.movie_a, r.movie_b): r.n_common
+           for r in co_rating_sums(df, min_common=3).collect()}
+    assert got == {("a", "b"): 3}
