@@ -143,3 +143,14 @@ def test_co_rating_sums_single_chunk_filter(spark):
     got = {(r.movie_a, r.movie_b): r.n_common
            for r in co_rating_sums(df, min_common=3).collect()}
     assert got == {("a", "b"): 3}
+
+
+def test_join_small_both_ways(spark):
+    from cinetally.operators.joins import join_small
+
+    big = spark.range(1000).select((F.col("id") % 10).alias("k"), F.col("id"))
+    small = spark.range(10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    want = sorted((r.k, r.id, r.v) for r in big.join(small, "k").collect())
+    for limit in (100, 5):
+        got = sorted((r.k, r.id, r.v) for r in join_small(big, small, "k", max_rows=limit).collect())
+        assert got == want

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from cinetally.operators.keyed import merge_counts
 from cinetally.operators.reviews import popularity, top_rated
