@@ -42,6 +42,32 @@ def row_numbers(rows: DataFrame, order: list, name: str = "rank",
     return out.select(*rows.columns, (F.col("__offset") + F.col("__local")).alias(name))
 
 
+def ranks_within(rows: DataFrame, group: str, value: str, name: str = "rank",
+                 partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1 + rows of the same group with a strictly smaller ``value``,
+    and ``group_size``, without holding a whole group in one task.
+
+    Rows are range-partitioned on (group, value), so equal keys share a partition; a
+    row's rank is its rank inside its partition plus the group's rows in earlier
+    partitions. Only (partition, group) counts pass through one task.
+    """
+    spark = rows.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = checkpointed(rows.repartitionByRange(n, group, value)
+                          .withColumn("__part", F.spark_partition_id()))
+    sizes = ranged.groupBy(group, "__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(group).orderBy("__part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select(group, "__part",
+                           F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
+                           F.sum("__n").over(Window.partitionBy(group)).alias("group_size"))
+    local = Window.partitionBy("__part", group).orderBy(value)
+    ranked = ranged.withColumn("__local", F.rank().over(local))
+    out = ranked.join(F.broadcast(offsets), [group, "__part"])
+    return out.select(*rows.columns, (F.col("__offset") + F.col("__local")).alias(name),
+                      "group_size")
+
+
 def top_per_group(rows: DataFrame, group: list, order: list, k: int,
                   name: str = "rank") -> DataFrame:
     """Rows ranked 1..k inside each group by ``order`` (row_number, no ties)."""

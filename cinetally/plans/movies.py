@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators import movies as movie_ops
 from cinetally.operators.keyed import attach_titles, count_by_key, count_tagged, tagged_union
-from cinetally.operators.ranking import dense_rank_desc, row_numbers, scalar, top_k, top_per_group
+from cinetally.operators.ranking import (
+    dense_rank_desc,
+    ranks_within,
+    row_numbers,
+    scalar,
+    top_k,
+    top_per_group,
+)
 from cinetally.operators.reviews import popularity
 from cinetally.plans import inputs
 
@@ -156,9 +163,10 @@ def genre_percentile_rank(spark: SparkSession, folder: str) -> DataFrame:
     per_movie = _catalog_movie_stats(spark, folder)
     exploded = movie_ops.movie_genres(per_movie.select("movie_id", "genres")).join(
         per_movie.select("movie_id", "mean_rating"), "movie_id")
-    w = Window.partitionBy("genre").orderBy("mean_rating")
-    return exploded.select("genre", "movie_id", "mean_rating",
-                           F.percent_rank().over(w).alias("pct"))
+    ranked = ranks_within(exploded, "genre", "mean_rating", "rank")
+    pct = F.when(F.col("group_size") > 1, (F.col("rank") - 1) / (F.col("group_size") - 1)
+                 ).otherwise(F.lit(0.0))
+    return ranked.select("genre", "movie_id", "mean_rating", pct.alias("pct"))
 
 
 def top_movies_per_genre(spark: SparkSession, folder: str, k: int = 10,

@@ -154,3 +154,16 @@ def test_join_small_both_ways(spark):
     for limit in (100, 5):
         got = sorted((r.k, r.id, r.v) for r in join_small(big, small, "k", max_rows=limit).collect())
         assert got == want
+
+
+def test_ranks_within_groups_with_ties(spark):
+    from cinetally.operators.ranking import ranks_within
+
+    # Made-up values: one large group and a few small ones, with many ties.
+    rows = [("big", float(i % 13), f"r{i}") for i in range(400)]
+    rows += [("one", 1.0, "s0"), ("two", 2.0, "s1"), ("two", 2.0, "s2")]
+    df = spark.createDataFrame(rows, "g string, v double, id string")
+    got = {r.id: (r.rank, r.group_size) for r in ranks_within(df, "g", "v", "rank", 7).collect()}
+    for g, v, i in rows:
+        same = [w for gg, w, _ in rows if gg == g]
+        assert got[i] == (1 + sum(w < v for w in same), len(same))
