@@ -118,32 +118,18 @@ EVENT = ["user_id", "movie_id", "rating", "ts"]
 
 def line_dedupe(spark: SparkSession, landing: str, out_dir: str | None = None,
                 checkpoint_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Pass each rating event downstream once, at its first (path, line_no).
+    """Each rating event once, at its first (path, line_no) occurrence.
 
-    Each micro-batch keeps the first row of every event it holds and drops events
-    already in the output table, then appends the rest under its batch id. A batch
-    replayed after a failure rewrites its own folder and finds its earlier rows
-    excluded from "already seen", so nothing is emitted twice.
+    A stateful aggregation keeps, per event (user, movie, rating, time; nulls equal),
+    the smallest (path, line_no) seen so far; its state lives in the checkpoint, so
+    restarts continue from it. Batches write the events they touched, and reading
+    keeps each event's latest value: one row per event, at its first occurrence,
+    however often the event was delivered or the job restarted.
     """
     out, ckpt = _dirs(spark, out_dir, checkpoint_dir, "stream_line_dedupe")
-    spark_ = spark
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*EVENT).agg(F.min(F.struct("path", "line_no")).alias("f")).select(
-            F.col("f.path").alias("path"), F.col("f.line_no").alias("line_no"), *EVENT)
-        target = os.path.join(out, f"batch={batch_id:012d}")
-        try:
-            seen = (spark_.read.option("recursiveFileLookup", "true").parquet(out)
-                    .where(F.col("__batch") < batch_id).select(*EVENT))
-            fresh = firsts.join(seen, [firsts[c].eqNullSafe(seen[c]) for c in EVENT], "left_anti")
-        except Exception:
-            fresh = firsts
-        fresh.withColumn("__batch", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite").parquet(target)
-
     rows = valid_ratings(line_stream(spark, landing, files_per_batch))
-    query = (rows.writeStream.option("checkpointLocation", ckpt).foreachBatch(emit)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return (spark.read.option("recursiveFileLookup", "true").parquet(out)
-            .select("path", "line_no", *EVENT))
+    firsts = rows.groupBy(*EVENT).agg(F.min(F.struct("path", "line_no")).alias("first"))
+    flat = firsts.select(*EVENT, F.col("first.path").alias("path"),
+                         F.col("first.line_no").alias("line_no"))
+    _run(flat, out, ckpt)
+    return latest_updates(spark, out, EVENT).select("path", "line_no", *EVENT)
