@@ -68,6 +68,28 @@ def ranks_within(rows: DataFrame, group: str, value: str, name: str = "rank",
                       "group_size")
 
 
+def max_before(rows: DataFrame, order: str, value: str, name: str,
+               partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = greatest ``value`` over rows whose ``order`` key sorts earlier.
+
+    ``order`` must be unique. Rows are range-partitioned on it; a window inside each
+    partition gives the running maximum before each row, and the maxima of earlier
+    partitions (one row per partition) supply the rest. Null before the first row.
+    """
+    spark = rows.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = checkpointed(rows.repartitionByRange(n, order)
+                          .withColumn("__part", F.spark_partition_id()))
+    inside = Window.partitionBy("__part").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__local", F.max(value).over(inside))
+    part_max = ranged.groupBy("__part").agg(F.max(value).alias("__pm"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = part_max.select("__part", F.max("__pm").over(earlier).alias("__prev"))
+    out = local.join(F.broadcast(prefix), "__part")
+    return out.select(*rows.columns, F.greatest("__local", "__prev").alias(name))
+
+
 def top_per_group(rows: DataFrame, group: list, order: list, k: int,
                   name: str = "rank") -> DataFrame:
     """Rows ranked 1..k inside each group by ``order`` (row_number, no ties)."""

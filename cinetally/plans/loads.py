@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators import upserts
 from cinetally.operators.joins import join_small
+from cinetally.operators.ranking import max_before
 from cinetally.plans import inputs
 from cinetally.session import fresh_dir
 from cinetally.sources import catalog as catalog_source
@@ -137,9 +138,9 @@ def late_ratings_report(spark: SparkSession, folder: str, slack_seconds: int = 8
     """Rows older, by more than ``slack_seconds``, than the newest row of earlier files."""
     rows = inputs.ratings(spark, folder).where(F.col("ts").isNotNull())
     per_file = rows.groupBy("path").agg(F.max("ts").alias("file_max"))
-    earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per delivered file: the running maximum runs over file summaries only.
-    marks = per_file.select("path", F.max("file_max").over(earlier).alias("w"))
+    # One row per delivered file; the running maximum over earlier files is itself
+    # computed range by range.
+    marks = max_before(per_file, "path", "file_max", "w").select("path", "w")
     joined = join_small(rows, marks, "path")
     lateness = F.unix_seconds("w") - F.unix_seconds("ts")
     return joined.where(F.col("w").isNotNull() & (lateness > slack_seconds)).select(

@@ -167,3 +167,17 @@ def test_ranks_within_groups_with_ties(spark):
     for g, v, i in rows:
         same = [w for gg, w, _ in rows if gg == g]
         assert got[i] == (1 + sum(w < v for w in same), len(same))
+
+
+def test_max_before_matches_running_maximum(spark):
+    from cinetally.operators.ranking import max_before
+
+    # Made-up keys and values, out of order, with a null value.
+    rows = [(f"p{i:03d}", None if i == 5 else (i * 37) % 101) for i in range(60)]
+    df = spark.createDataFrame(rows, "path string, v int")
+    got = {r.path: r.w for r in max_before(df, "path", "v", "w", 4).collect()}
+    running = None
+    for path, v in sorted(rows):
+        assert got[path] == running
+        if v is not None:
+            running = v if running is None else max(running, v)
