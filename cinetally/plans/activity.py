@@ -95,3 +95,24 @@ def repeat_raters(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("rating").alias("n_values"),
         F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).where(F.col("n_rows") >= 2)
+
+
+def user_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rater and genre: ratings, mean rating and share of the rater's catalog ratings.
+
+    Ratings are first reduced to one row per (user, movie), so a bulk rater's repeats
+    and a popular movie's rows shrink before the genre join.
+    """
+    from cinetally.operators.movies import movie_genres
+
+    rows = rated(inputs.ratings(spark, folder)).where(F.col("user_id").isNotNull())
+    cat = inputs.catalog(spark, folder)
+    per = rows.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"),
+                                                  F.sum("rating").alias("s"))
+    per = per.join(cat.select("movie_id"), "movie_id", "left_semi")
+    totals = per.groupBy("user_id").agg(F.sum("n").alias("total"))
+    genres = per.join(movie_genres(cat), "movie_id").groupBy("user_id", "genre").agg(
+        F.sum("n").cast("long").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("mean_rating"))
+    return genres.join(totals, "user_id").select(
+        "user_id", "genre", "n_ratings", "mean_rating",
+        (F.col("n_ratings") / F.col("total")).alias("share"))

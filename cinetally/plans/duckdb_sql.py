@@ -248,6 +248,15 @@ SELECT * FROM (
          AS rank, movie_id, title, m AS avg_rating, n AS review_count
   FROM d WHERE decade IS NOT NULL) WHERE rank <= 5"""
 
+USER_GENRE_PROFILE = BOTH + "," + _GENRES + """,
+r AS (SELECT user_id, movie_id, rating FROM ratings
+      WHERE rating IS NOT NULL AND user_id IS NOT NULL
+        AND movie_id IN (SELECT movie_id FROM catalog)),
+t AS (SELECT user_id, count(*) AS total FROM r GROUP BY user_id)
+SELECT r.user_id, g.genre, count(*)::BIGINT AS n_ratings, avg(r.rating) AS mean_rating,
+       count(*) / any_value(t.total) AS share
+FROM r JOIN movie_genre g USING (movie_id) JOIN t USING (user_id) GROUP BY r.user_id, g.genre"""
+
 USER_ACTIVITY = RATINGS_ONLY + """
 SELECT user_id, count(*)::BIGINT AS n_rows, count(rating)::BIGINT AS n_rated,
        avg(rating) AS mean_rating, count(DISTINCT movie_id)::BIGINT AS n_movies,
@@ -470,7 +479,7 @@ def statements() -> dict:
         "top_movies_per_genre": TOP_MOVIES_PER_GENRE, "movies_per_genre": MOVIES_PER_GENRE,
         "genre_pair_counts": GENRE_PAIR_COUNTS, "release_year_stats": RELEASE_YEAR_STATS,
         "top_rated_per_decade": TOP_RATED_PER_DECADE, "user_activity": USER_ACTIVITY,
-        "daily_active_raters": DAILY_ACTIVE_RATERS, "monthly_rating_trend": MONTHLY_RATING_TREND,
+        "daily_active_raters": DAILY_ACTIVE_RATERS, "user_genre_profile": USER_GENRE_PROFILE, "monthly_rating_trend": MONTHLY_RATING_TREND,
         "yearly_rating_distribution": YEARLY_RATING_DISTRIBUTION,
         "weekly_top_movies": WEEKLY_TOP_MOVIES,
         "cumulative_ratings_per_movie": CUMULATIVE_RATINGS_PER_MOVIE,

@@ -55,7 +55,7 @@ def popularity_baseline_hits(spark: SparkSession, folder: str, k: int = 10) -> D
         .alias("hit"))
     return scored.agg(F.count(F.lit(1)).alias("n_users"), F.count_if("hit").alias("n_hits")
                       ).select("n_users", "n_hits",
-                               (F.col("n_hits") / F.col("n_users")).alias("hit_rate"))
+                               F.try_divide("n_hits", "n_users").alias("hit_rate"))
 
 
 def baseline_bias_estimates(spark: SparkSession, folder: str, rounds: int = 10,
