@@ -336,6 +336,35 @@ SELECT user_id, count(*)::BIGINT AS n, avg(rating) AS mean_rating,
        avg(rating - mm) AS mean_offset
 FROM (SELECT *, avg(rating) OVER (PARTITION BY movie_id) AS mm FROM up) GROUP BY user_id"""
 
+_SPLIT = """
+split AS (
+  SELECT user_id, movie_id, rating, ts,
+         CASE WHEN count(*) OVER (PARTITION BY user_id) >= 2 AND
+                   row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, movie_id DESC) = 1
+              THEN 'test' ELSE 'train' END AS split
+  FROM up)"""
+
+LEAVE_LAST_OUT_SPLIT = RATINGS_ONLY + "," + _LATEST + "," + _SPLIT + """
+SELECT * FROM split"""
+
+# The hit test walks the popularity order for each test user, skipping the user's
+# train movies: explicit list positions rather than rank arithmetic.
+POPULARITY_BASELINE_HITS = RATINGS_ONLY + "," + _LATEST + "," + _SPLIT + """,
+train AS (SELECT * FROM split WHERE split = 'train'),
+test AS (SELECT * FROM split WHERE split = 'test'),
+pop AS (SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS r
+        FROM train GROUP BY movie_id),
+cand AS (
+  SELECT t.user_id, p.movie_id,
+         row_number() OVER (PARTITION BY t.user_id ORDER BY p.r) AS pos
+  FROM test t CROSS JOIN pop p
+  WHERE NOT EXISTS (SELECT 1 FROM train x WHERE x.user_id = t.user_id AND x.movie_id = p.movie_id)),
+hits AS (SELECT t.user_id, EXISTS (SELECT 1 FROM cand c WHERE c.user_id = t.user_id
+                                   AND c.movie_id = t.movie_id AND c.pos <= 10) AS hit
+         FROM test t)
+SELECT count(*)::BIGINT AS n_users, count_if(hit)::BIGINT AS n_hits,
+       count_if(hit) / count(*) AS hit_rate FROM hits"""
+
 DEDUPE_RATING_LINES = RATINGS_ONLY + """
 SELECT user_id, movie_id, rating, ts, count(*)::BIGINT AS copies,
        arg_min(path, (path, line_no)) AS first_path,
@@ -486,7 +515,9 @@ def statements() -> dict:
         "user_cohorts": USER_COHORTS, "user_sessions": USER_SESSIONS,
         "repeat_raters": REPEAT_RATERS, "latest_rating_upsert": LATEST_RATING_UPSERT,
         "mean_centered_ratings": MEAN_CENTERED_RATINGS, "user_rating_bias": USER_RATING_BIAS,
-        "dedupe_rating_lines": DEDUPE_RATING_LINES, "catalog_upsert": CATALOG_UPSERT,
+        "dedupe_rating_lines": DEDUPE_RATING_LINES,
+        "leave_last_out_split": LEAVE_LAST_OUT_SPLIT,
+        "popularity_baseline_hits": POPULARITY_BASELINE_HITS, "catalog_upsert": CATALOG_UPSERT,
         "catalog_history": CATALOG_HISTORY, "file_load_audit": FILE_LOAD_AUDIT,
         "rejected_line_report": REJECTED_LINE_REPORT, "late_ratings_report": LATE_RATINGS_REPORT,
         "incremental_ratings_load": INCREMENTAL_RATINGS_LOAD,
