@@ -365,6 +365,25 @@ hits AS (SELECT t.user_id, EXISTS (SELECT 1 FROM cand c WHERE c.user_id = t.user
 SELECT count(*)::BIGINT AS n_users, count_if(hit)::BIGINT AS n_hits,
        count_if(hit) / count(*) AS hit_rate FROM hits"""
 
+FREQUENT_MOVIE_PAIRS = RATINGS_ONLY + "," + _LATEST + """,
+likes AS (SELECT user_id, movie_id FROM up WHERE rating >= 4.0)
+SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*)::BIGINT AS n_users,
+       count(*) / (SELECT count(DISTINCT user_id) FROM likes) AS support
+FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+GROUP BY 1, 2 HAVING count(*) >= 20"""
+
+MOVIE_SIMILARITY = RATINGS_ONLY + "," + _LATEST + """,
+pairs AS (
+  SELECT a.movie_id AS m1, b.movie_id AS m2, count(*) AS n,
+         sum(a.rating * b.rating) / (sqrt(sum(a.rating * a.rating)) * sqrt(sum(b.rating * b.rating)))
+           AS sim
+  FROM up a JOIN up b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+  GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT movie_id, rank, other_movie_id, similarity, n_common FROM (
+  SELECT m1 AS movie_id, row_number() OVER (PARTITION BY m1 ORDER BY sim DESC, n DESC, m2)::INT AS rank,
+         m2 AS other_movie_id, sim AS similarity, n::BIGINT AS n_common FROM pairs)
+WHERE rank <= 10"""
+
 DEDUPE_RATING_LINES = RATINGS_ONLY + """
 SELECT user_id, movie_id, rating, ts, count(*)::BIGINT AS copies,
        arg_min(path, (path, line_no)) AS first_path,
@@ -517,6 +536,7 @@ def statements() -> dict:
         "mean_centered_ratings": MEAN_CENTERED_RATINGS, "user_rating_bias": USER_RATING_BIAS,
         "dedupe_rating_lines": DEDUPE_RATING_LINES,
         "leave_last_out_split": LEAVE_LAST_OUT_SPLIT,
+        "frequent_movie_pairs": FREQUENT_MOVIE_PAIRS, "movie_similarity": MOVIE_SIMILARITY,
         "popularity_baseline_hits": POPULARITY_BASELINE_HITS, "catalog_upsert": CATALOG_UPSERT,
         "catalog_history": CATALOG_HISTORY, "file_load_audit": FILE_LOAD_AUDIT,
         "rejected_line_report": REJECTED_LINE_REPORT, "late_ratings_report": LATE_RATINGS_REPORT,
