@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.ranking import row_numbers
+from cinetally.operators.ranking import row_numbers, top_per_group
 from cinetally.session import checkpointed
 
 
@@ -83,6 +83,5 @@ def top_unseen(ranked_items: DataFrame, seen: DataFrame, users: DataFrame, k: in
         "user_id", F.explode(F.sequence(F.lit(1), F.col("__span").cast("long"))).alias("item_rank"))
     named = candidates.join(ranked_items, "item_rank")
     unseen = named.join(seen, ["user_id", "movie_id"], "left_anti")
-    from cinetally.operators.ranking import top_per_group
     return top_per_group(unseen, ["user_id"], ["item_rank"], k, "rank").select(
         "user_id", F.col("rank").cast("int"), "movie_id", "score")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.calendar import utc_day, utc_month, utc_week_start, utc_year
 from cinetally.operators.keyed import attach_titles
-from cinetally.operators.movies import rated
+from cinetally.operators.movies import movie_genres, rated
 from cinetally.operators.ranking import top_per_group
 from cinetally.operators.sessions import sessionize
 from cinetally.plans import inputs
@@ -103,8 +103,6 @@ def user_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
     Ratings are first reduced to one row per (user, movie), so a bulk rater's repeats
     and a popular movie's rows shrink before the genre join.
     """
-    from cinetally.operators.movies import movie_genres
-
     rows = rated(inputs.ratings(spark, folder)).where(F.col("user_id").isNotNull())
     cat = inputs.catalog(spark, folder)
     per = rows.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"),
