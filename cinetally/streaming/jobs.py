@@ -118,18 +118,30 @@ EVENT = ["user_id", "movie_id", "rating", "ts"]
 
 def line_dedupe(spark: SparkSession, landing: str, out_dir: str | None = None,
                 checkpoint_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Each rating event once, at its first (path, line_no) occurrence.
+    """Append each rating event once, at its first (path, line_no) occurrence.
 
     A stateful aggregation keeps, per event (user, movie, rating, time; nulls equal),
-    the smallest (path, line_no) seen so far; its state lives in the checkpoint, so
-    restarts continue from it. Batches write the events they touched, and reading
-    keeps each event's latest value: one row per event, at its first occurrence,
-    however often the event was delivered or the job restarted.
+    the smallest (path, line_no) and the greatest path seen so far; the state lives
+    in the checkpoint, so restarts continue from it. Files arrive in path order and
+    a file never spans batches, so the smallest "greatest path" among a batch's
+    updated events is the batch's first file, and an event is new exactly when its
+    first occurrence is at or after that file. Each batch appends only its new
+    events, rewriting its own folder if it is replayed after a failure.
     """
     out, ckpt = _dirs(spark, out_dir, checkpoint_dir, "stream_line_dedupe")
     rows = valid_ratings(line_stream(spark, landing, files_per_batch))
-    firsts = rows.groupBy(*EVENT).agg(F.min(F.struct("path", "line_no")).alias("first"))
-    flat = firsts.select(*EVENT, F.col("first.path").alias("path"),
-                         F.col("first.line_no").alias("line_no"))
-    _run(flat, out, ckpt)
-    return latest_updates(spark, out, EVENT).select("path", "line_no", *EVENT)
+    state = rows.groupBy(*EVENT).agg(F.min(F.struct("path", "line_no")).alias("first"),
+                                     F.max("path").alias("last_path"))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        first_file = batch.agg(F.min("last_path")).first()[0]
+        if first_file is None:
+            return
+        new = batch.where(F.col("first.path") >= F.lit(first_file)).select(
+            F.col("first.path").alias("path"), F.col("first.line_no").alias("line_no"), *EVENT)
+        new.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
+
+    query = (state.writeStream.outputMode("update").option("checkpointLocation", ckpt)
+             .foreachBatch(append_new).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.option("recursiveFileLookup", "true").parquet(out)
