@@ -93,22 +93,23 @@ def catalog_upsert(spark: SparkSession, folder: str, table_dir: str | None = Non
     return loads.current_state(spark, table)
 
 
-def catalog_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """One row per title/genres version of each movie, in delivery order."""
-    out = out_dir or fresh_dir(spark, "catalog_history")
-    lines = inputs.accepted_movies(spark, folder)
-    w = Window.partitionBy("movie_id").orderBy("path", "line_no")
-    prev = F.struct(F.lag("title").over(w), F.lag("genres").over(w))
-    first = F.row_number().over(w) == 1
-    changed = ~F.struct("title", "genres").eqNullSafe(prev)
-    starts = lines.withColumn("__start", first | changed).where("__start")
-    v = Window.partitionBy("movie_id").orderBy("path", "line_no")
-    history = starts.select(
-        "movie_id", F.row_number().over(v).cast("int").alias("version"), "title", "genres",
-        F.col("path").alias("from_path"), F.col("line_no").alias("from_line_no"),
-        F.lead("path").over(v).alias("to_path"))
-    write_table(history, out)
-    return spark.read.parquet(out)
+def catalog_history(spark: SparkSession, folder: str, table_dir: str | None = None,
+                    files_per_run: int | None = None) -> DataFrame:
+    """Merge catalog files into a history table: one row per title/genres version.
+
+    Each run applies the catalog files not yet in the table's log, in path order, and
+    appends the versions they start; a rerun with no new file changes nothing.
+    """
+    table = table_dir or fresh_dir(spark, "catalog_history")
+    lines = inputs.movie_lines(spark, folder)
+
+    def parse(chosen):
+        parsed = catalog_source.parse_movie_lines(chosen)
+        return parsed.rows, {"rejected": parsed.rejected}
+
+    while loads.merge_run(spark, table, lines, parse, upserts.merge_history, files_per_run):
+        pass
+    return loads.current_state(spark, table).select(*upserts.HISTORY_COLUMNS)
 
 
 def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:

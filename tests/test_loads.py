@@ -79,8 +79,11 @@ def test_catalog_history_versions(spark, make_tables):
     folder = make_tables({"movie_lines": {
         "m/1.csv": ["1,A,X", "1,A,X", "1,B,X", "2,C,"],
         "m/2.csv": ["1,B,Y", "1,B,Y", "2,C,"]}})
-    got = rows(loads.catalog_history(spark, folder),
-               ["movie_id", "version", "title", "genres", "from_path", "from_line_no", "to_path"])
+    cols = ["movie_id", "version", "title", "genres", "from_path", "from_line_no", "to_path"]
+    got = rows(loads.catalog_history(spark, folder), cols)
+    table = os.path.join(tempfile.mkdtemp(prefix="cinetally-hist-"), "t")
+    by_file = rows(loads.catalog_history(spark, folder, table_dir=table, files_per_run=1), cols)
+    assert by_file == got
     assert got == [("1", 1, "A", "X", "m/1.csv", 1, "m/1.csv"),
                    ("1", 2, "B", "X", "m/1.csv", 3, "m/2.csv"),
                    ("1", 3, "B", "Y", "m/2.csv", 1, None),
