@@ -181,3 +181,10 @@ def test_max_before_matches_running_maximum(spark):
         assert got[path] == running
         if v is not None:
             running = v if running is None else max(running, v)
+
+
+def test_movie_clusters_cover_rated_movies(spark, folder):
+    got = recommend.movie_clusters(spark, folder, n_clusters=5).toPandas()
+    rated_ids = set(loads.upserted_ratings(spark, folder).toPandas().movie_id)
+    assert set(got.movie_id) == rated_ids and got.movie_id.is_unique
+    assert got.cluster.between(0, 4).all()
