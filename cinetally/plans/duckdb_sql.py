@@ -384,6 +384,18 @@ SELECT movie_id, rank, other_movie_id, similarity, n_common FROM (
          m2 AS other_movie_id, sim AS similarity, n::BIGINT AS n_common FROM pairs)
 WHERE rank <= 10"""
 
+# The value at position ceil(p * n) (at least 1) of each movie's sorted ratings.
+RATING_QUANTILES = RATINGS_ONLY + """,
+r AS (SELECT movie_id, rating,
+             row_number() OVER (PARTITION BY movie_id ORDER BY rating) AS pos,
+             count(*) OVER (PARTITION BY movie_id) AS n
+      FROM ratings WHERE rating IS NOT NULL)
+SELECT movie_id, any_value(n)::BIGINT AS n_ratings,
+       max(rating) FILTER (WHERE pos = greatest(ceil(n * 0.25), 1)) AS q25,
+       max(rating) FILTER (WHERE pos = greatest(ceil(n * 0.5), 1)) AS q50,
+       max(rating) FILTER (WHERE pos = greatest(ceil(n * 0.75), 1)) AS q75
+FROM r GROUP BY movie_id"""
+
 DEDUPE_RATING_LINES = RATINGS_ONLY + """
 SELECT user_id, movie_id, rating, ts, count(*)::BIGINT AS copies,
        arg_min(path, (path, line_no)) AS first_path,
@@ -536,6 +548,7 @@ def statements() -> dict:
         "mean_centered_ratings": MEAN_CENTERED_RATINGS, "user_rating_bias": USER_RATING_BIAS,
         "dedupe_rating_lines": DEDUPE_RATING_LINES,
         "leave_last_out_split": LEAVE_LAST_OUT_SPLIT,
+        "approx_rating_quantiles": RATING_QUANTILES,
         "frequent_movie_pairs": FREQUENT_MOVIE_PAIRS, "movie_similarity": MOVIE_SIMILARITY,
         "popularity_baseline_hits": POPULARITY_BASELINE_HITS, "catalog_upsert": CATALOG_UPSERT,
         "catalog_history": CATALOG_HISTORY, "file_load_audit": FILE_LOAD_AUDIT,
