@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.llm import packing, quality, toxicity
+from cinetally.llm import minhash, packing, quality, toxicity
 from cinetally.llm.queries import tokenizer_json
 from cinetally.llm.shared import stored, table
 
@@ -26,6 +26,11 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.score(docs, model, "_toxicity").where("_toxicity < 0.7").drop("_toxicity")
 
 
+def no_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each class of near copies."""
+    return minhash.without_near_duplicates(docs)
+
+
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of the documents, packed into sequences of 1024."""
     pieces = packing.pack(docs, tokenizer_json("byte_bpe_50k.json"), end_id=0)
@@ -35,6 +40,7 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("quality classifier", good_quality),
     ("toxicity", not_toxic),
+    ("near duplicates", no_near_copies),
     ("packing", packed),
 ]
 
