@@ -1,46 +1 @@
 """Column expressions built from Spark's built-in functions."""
-
-from cinetally.functions.calendar import utc_day, utc_month, utc_week_start, utc_year
-from cinetally.functions.fields import (
-    csv_fields,
-    csv_quote,
-    decode_field,
-    plain_fields,
-    present,
-    strip_bom,
-    with_fields,
-)
-from cinetally.functions.text import (
-    WHITESPACE_CLASS,
-    decimal_number,
-    genre_list,
-    number_text,
-    release_year,
-    title_words,
-    tokens,
-    unix_seconds,
-    zero_pad,
-)
-
-__all__ = [
-    "WHITESPACE_CLASS",
-    "csv_fields",
-    "csv_quote",
-    "decimal_number",
-    "decode_field",
-    "genre_list",
-    "number_text",
-    "plain_fields",
-    "present",
-    "release_year",
-    "strip_bom",
-    "title_words",
-    "tokens",
-    "unix_seconds",
-    "utc_day",
-    "utc_month",
-    "utc_week_start",
-    "utc_year",
-    "with_fields",
-    "zero_pad",
-]

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A field is either a quoted run ("..." with "" as an escaped quote) that ends at a
-# comma or the end of the line, or any run of non-comma characters. A quote that
-# does not open a field is an ordinary character.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# A field and the comma before it. It is either a quoted run ("..." with "" as an escaped
+# quote) that ends at a comma or the end of the line, or any run of non-comma characters. A
+# quote that does not open a field is an ordinary character. Possessive repeats keep long
+# fields from using up the matcher's stack.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 
 def strip_bom(line: Column) -> Column:
@@ -26,7 +27,7 @@ def csv_fields(line: Column) -> Column:
     Lines without any quote (nearly all) take a plain split, which is several times
     cheaper than the quote-aware pattern.
     """
-    return F.when(line.contains('"'), F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    return F.when(line.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
                   ).otherwise(F.split(line, ",", -1))
 
 

@@ -13,8 +13,8 @@ _TOKEN = f"[^{WHITESPACE_CLASS}]+"
 # A plain decimal number with an optional sign, fraction and exponent.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Greatest epoch second printed as a date before year 10000.
-_MAX_EPOCH_SECONDS = 253402300799
+# Greatest epoch second that a timestamp can hold (64-bit microseconds).
+_MAX_EPOCH_SECONDS = 9223372036854
 
 # Genre text that means "no genre".
 NO_GENRES = "(no genres listed)"
@@ -33,9 +33,13 @@ def decimal_number(text: Column) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
+def only_digits(text: Column) -> Column:
+    return F.coalesce(text.rlike("^[0-9]+$"), F.lit(False))
+
+
 def unix_seconds(text: Column) -> Column:
     """A timestamp from text holding only digits, read as Unix seconds (UTC)."""
-    seconds = F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    seconds = F.when(only_digits(text), text.try_cast("bigint"))
     return F.when(seconds <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 

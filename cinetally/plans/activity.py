@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.calendar import utc_day, utc_month, utc_week_start, utc_year
+from cinetally.functions.text import genre_list
 from cinetally.operators.keyed import attach_titles
 from cinetally.operators.movies import movie_genres, rated
 from cinetally.operators.ranking import top_per_group
@@ -114,3 +115,55 @@ def user_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
     return genres.join(totals, "user_id").select(
         "user_id", "genre", "n_ratings", "mean_rating",
         (F.col("n_ratings") / F.col("total")).alias("share"))
+
+
+def rating_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies that a user rated again later with a different value: first and last rating.
+
+    Ties in time go by path and line number. A value changed and later changed back stays in,
+    with change 0.
+    """
+    rows = inputs.ratings(spark, folder).where("user_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL")
+    row = F.struct("ts", "path", "line_no", "rating")
+    pair = ["user_id", "movie_id"]
+    ends = rows.groupBy(*pair).agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    later = rows.join(ends, pair).where("ts > first.ts AND rating <> first.rating").select(*pair).distinct()
+    return ends.join(later, pair).select(
+        "user_id", "movie_id", F.col("first.rating").alias("first_rating"), F.col("last.rating").alias("last_rating"),
+        (F.col("last.rating") - F.col("first.rating")).alias("change"),
+        F.col("first.ts").alias("first_ts"), F.col("last.ts").alias("last_ts"))
+
+
+def genre_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and mean rating per genre and event year; a rating counts for each genre of its movie."""
+    rows = inputs.ratings(spark, folder).where("rating IS NOT NULL AND ts IS NOT NULL")
+    per_year = rows.groupBy("movie_id", utc_year(F.col("ts")).alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    genres = inputs.catalog(spark, folder).select("movie_id", F.explode(genre_list(F.col("genres"))).alias("genre"))
+    return per_year.join(genres, "movie_id").groupBy("genre", "year").agg(
+        F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+
+
+def user_coverage_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the busiest users it takes to cover each percentage of all ratings.
+
+    Users with equally many ratings are taken together, so only one row for each number of
+    ratings is put in order.
+    """
+    users = inputs.ratings(spark, folder).where("user_id IS NOT NULL").groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    steps = users.groupBy("n").agg(F.count(F.lit(1)).alias("users"))
+    order = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    steps = steps.withColumns({
+        "users_before": F.coalesce(F.sum("users").over(order), F.lit(0)),
+        "rows_before": F.coalesce(F.sum(F.col("users") * F.col("n")).over(order), F.lit(0)),
+    })
+    totals = steps.agg(F.sum(F.col("users") * F.col("n")).alias("all_rows"), F.sum("users").alias("all_users"))
+    percent = totals.where("all_rows > 0").select("*", F.explode(F.sequence(F.lit(1), F.lit(100))).alias("percent"))
+    needed = F.expr("(percent * all_rows + 99) div 100")
+    wanted = percent.withColumn("needed", needed)
+    within = (F.col("rows_before") < F.col("needed")) & (F.col("needed") <= F.col("rows_before") + F.col("users") * F.col("n"))
+    some = F.expr("(needed - rows_before + n - 1) div n")
+    found = steps.join(F.broadcast(wanted), within).withColumn("some", some)
+    n_users = F.col("users_before") + F.col("some")
+    return found.select("percent", n_users.alias("n_users"), (F.col("rows_before") + F.col("some") * F.col("n")).alias("n_rows"),
+                        (n_users / F.col("all_users")).alias("user_share"))

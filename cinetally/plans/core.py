@@ -88,13 +88,19 @@ def ingest_ratings(spark: SparkSession, folder: str, out_dir: str | None = None)
              F.when(rejected, F.col("line")).alias("line"),
              F.when(rejected, F.col("reason")).alias("reason"), "kind")
      .write.mode("errorifexists").partitionBy("kind").parquet(out))
-    return spark.read.parquet(os.path.join(out, f"kind={ratings_source.VALID}")).select(
-        *ratings_source.RATING_COLUMNS)
+    return _ingested(spark, out, ratings_source.VALID).select(*ratings_source.RATING_COLUMNS)
+
+
+def _ingested(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """Lines of one kind; none if that kind's folder was never written."""
+    schema = ("path string, line_no bigint, user_id string, movie_id string, rating double, "
+              "ts timestamp, line string, reason string, kind string")
+    return spark.read.schema(schema).parquet(out_dir).where(F.col("kind") == kind)
 
 
 def rejected_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantine written by ``ingest_ratings`` into ``out_dir``."""
-    return spark.read.parquet(os.path.join(out_dir, f"kind={ratings_source.REJECTED}")).select(
+    return _ingested(spark, out_dir, ratings_source.REJECTED).select(
         "path", "line_no", "line", "reason")
 
 

@@ -43,7 +43,7 @@ rating_typed AS (
           AND abs(try_cast(trim(rating_text, ' ') AS DOUBLE)) < 'inf'::DOUBLE
          THEN try_cast(trim(rating_text, ' ') AS DOUBLE) END AS rating,
     CASE WHEN regexp_matches(ts_text, '^[0-9]+$')
-          AND try_cast(ts_text AS BIGINT) <= 253402300799
+          AND try_cast(ts_text AS BIGINT) <= 9223372036854
          THEN make_timestamp(try_cast(ts_text AS BIGINT) * 1000000) END AS ts
   FROM rating_parsed),
 ratings AS (

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators import upserts
-from cinetally.operators.joins import join_small
 from cinetally.operators.ranking import max_before
 from cinetally.plans import inputs
 from cinetally.session import fresh_dir
@@ -142,7 +141,7 @@ def late_ratings_report(spark: SparkSession, folder: str, slack_seconds: int = 8
     # One row per delivered file; the running maximum over earlier files is itself
     # computed range by range.
     marks = max_before(per_file, "path", "file_max", "w").select("path", "w")
-    joined = join_small(rows, marks, "path")
+    joined = rows.join(marks, "path")
     lateness = F.unix_seconds("w") - F.unix_seconds("ts")
     return joined.where(F.col("w").isNotNull() & (lateness > slack_seconds)).select(
         "path", "line_no", "user_id", "movie_id", "ts", lateness.alias("lateness_seconds"))
@@ -181,3 +180,23 @@ def shared_titles(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_movies"),
         F.array_sort(F.collect_list("movie_id")).alias("movie_ids"))
     return per.where(F.col("n_movies") >= 2)
+
+
+def file_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rating file, how many of its timed ratings are older than its delivery window, and by how much.
+
+    The window starts at midnight (UTC) of the date in the file's path.
+    """
+    c = ratings_source.classify_rating_lines(inputs.rating_lines(spark, folder))
+    day = F.get(F.split("path", "/"), 1)
+    day = F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), day.try_cast("date"))
+    start = F.unix_date(day).cast("long") * 86400
+    timed = (F.col("kind") == ratings_source.VALID) & F.col("ts").isNotNull()
+    lag = F.when(timed, start - F.unix_seconds("ts"))
+    files = c.groupBy("path", start.alias("start")).agg(
+        F.count_if(timed).alias("n_timed"), F.count_if(lag > 0).alias("n_older"), F.max(F.when(lag > 0, lag)).alias("lag"))
+    known = F.col("start").isNotNull()
+    return files.select(
+        "path", F.timestamp_seconds("start").alias("window_start"), "n_timed", F.when(known, F.col("n_older")).alias("n_older"),
+        F.when(known & (F.col("n_timed") > 0), F.col("n_older") / F.col("n_timed")).alias("older_share"),
+        F.col("lag").alias("max_lag_seconds"))

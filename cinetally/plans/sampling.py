@@ -11,23 +11,15 @@ from cinetally.plans import inputs
 from cinetally.sources.ratings import RATING_COLUMNS
 
 
-def approx_distinct_raters(spark: SparkSession, folder: str, rsd: float = 0.02,
-                           exact_below: int = 2000) -> DataFrame:
-    """Distinct raters per movie: a HyperLogLog++ estimate, exact for small movies.
+def approx_distinct_raters(spark: SparkSession, folder: str, log_size: int = 14) -> DataFrame:
+    """Distinct raters per movie, estimated by one HyperLogLog sketch of 2^``log_size`` bytes.
 
-    A fixed-size sketch (``rsd`` relative error) per movie is merged map-side, so a
-    hot movie costs no more than any other. Small cardinalities, where one unit of
-    error is already a large relative error, are recounted exactly from distinct
-    (movie, user) pairs of only those movies.
+    Sketches are merged map-side, so a hot movie costs no more than any other. They hold
+    small sets exactly.
     """
     rows = inputs.ratings(spark, folder).where(F.col("user_id").isNotNull())
-    sketch = rows.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("hll"))
-    small = sketch.where(F.col("hll") < exact_below).select("movie_id")
-    exact = (rows.join(small, "movie_id", "left_semi").groupBy("movie_id")
-             .agg(F.count_distinct("user_id").alias("exact")))
-    return sketch.join(exact, "movie_id", "left").select(
-        "movie_id", F.coalesce(F.col("exact"), F.col("hll")).cast("double").alias("est_users"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size))
+    return rows.groupBy("movie_id").agg(sketch.cast("double").alias("est_users"))
 
 
 def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:

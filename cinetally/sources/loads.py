@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,19 +23,18 @@ LOG_SCHEMA = T.StructType([T.StructField("batch", T.StringType()),
                            T.StructField("path", T.StringType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def loaded_files(spark: SparkSession, table_dir: str) -> DataFrame:
-    log = os.path.join(table_dir, "log")
-    if not _exists(spark, log):
+    """The files of all finished runs; none if the table has no log yet.
+
+    Any other failure to read the log is an error: taking it for an empty log would load
+    every file again.
+    """
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(os.path.join(table_dir, "log"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(log)
 
 
 def pending_files(spark: SparkSession, lines: DataFrame, table_dir: str,
@@ -51,20 +51,14 @@ def pending_files(spark: SparkSession, lines: DataFrame, table_dir: str,
     return paths
 
 
-def lines_of(lines: DataFrame, files: DataFrame, list_limit: int = 1000) -> DataFrame:
-    """Lines of the chosen files.
-
-    A short file list becomes an ``IN`` filter that the Parquet scan uses to skip row
-    groups by path statistics; a long one is a semi-join.
-    """
-    few = [r.path for r in files.limit(list_limit + 1).collect()]
-    if len(few) <= list_limit:
-        return lines.where(F.col("path").isin(few))
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of the chosen files."""
     return lines.join(files, "path", "left_semi")
 
 
 def _log_files(spark: SparkSession, table_dir: str, batch: str, files: DataFrame) -> None:
-    entries = files.select(F.lit(batch).alias("batch"), "path")
+    # One file, so that a run's entries appear together or not at all.
+    entries = files.select(F.lit(batch).alias("batch"), "path").coalesce(1)
     entries.write.mode("append").parquet(os.path.join(table_dir, "log"))
 
 
@@ -87,7 +81,7 @@ def read_loaded(spark: SparkSession, table_dir: str, name: str = "data") -> Data
     """Rows of all logged batches (or of the side output ``name``)."""
     data = spark.read.parquet(os.path.join(table_dir, name))
     batches = loaded_files(spark, table_dir).select("batch").distinct()
-    return data.join(F.broadcast(batches), "batch", "left_semi").drop("batch")
+    return data.join(batches, "batch", "left_semi").drop("batch")
 
 
 def new_batch_id() -> str:

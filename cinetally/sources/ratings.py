@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.fields import csv_fields, strip_bom, with_fields
-from cinetally.functions.text import decimal_number, unix_seconds
+from cinetally.functions.text import decimal_number, only_digits, unix_seconds
 
 HEADER = "header"
 REJECTED = "rejected"
@@ -61,7 +61,7 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
               .when(movie.isNull(), F.lit(MISSING_MOVIE_ID))
               .when(F.col("rating_text").isNull(), F.lit(MISSING_RATING))
               .when(F.col("rating").isNull(), F.lit(BAD_RATING))
-              .when(F.col("ts").isNull(), F.lit(BAD_TIMESTAMP)))
+              .when(~only_digits(F.col("ts_text")), F.lit(BAD_TIMESTAMP)))
     return typed.select(
         "path", "line_no", "line", kind.alias("kind"), reason.alias("reason"),
         "user_id", "movie_id", "rating", "ts", "rating_text", "ts_text",

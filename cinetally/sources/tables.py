@@ -35,30 +35,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A line table with the explicit ``(path, line_no, line)`` schema.
 
-    Parsing lines costs far more than moving them, so a scan that yields fewer splits
-    than the session has cores (a table written as one or two row groups) is spread
-    round-robin first. Large inputs have many splits and are left as they are.
+    The setting ``cinetally.scan.partitions`` spreads the lines over that many partitions
+    first. It is off by default and helps only tables with fewer splits than cores.
     """
-    path = table_path(folder, name)
-    lines = spark.read.schema(LINE_SCHEMA).parquet(path)
-    return spread(lines, path)
-
-
-# Split counts already seen, by (input path, cores): inputs are immutable deliveries,
-# and asking costs a planning pass over the file listing.
-_FEW_SPLITS: dict = {}
-
-
-def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
-    """Round-robin ``rows`` over all cores when the scan has fewer splits than cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    memo = (key, cores) if key else None
-    few = _FEW_SPLITS.get(memo) if memo else None
-    if few is None:
-        few = rows.rdd.getNumPartitions() < cores
-        if memo:
-            _FEW_SPLITS[memo] = few
-    return rows.repartition(cores) if few else rows
+    lines = spark.read.schema(LINE_SCHEMA).parquet(table_path(folder, name))
+    partitions = int(spark.conf.get("cinetally.scan.partitions", "0"))
+    return lines.repartition(partitions) if partitions else lines
 
 
 def read_text_files(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
@@ -72,7 +54,7 @@ def read_text_files(spark: SparkSession, location: str, root: str | None = None)
     raw = (spark.read.option("recursiveFileLookup", "true")
            .text(location, wholetext=True)
            .select(F.input_file_name().alias("uri"), F.col("value")))
-    rel = F.regexp_replace(F.expr("url_decode(uri)"), r"^.*?" + _escape(root) + "/", "")
+    rel = F.regexp_replace(F.expr("url_decode(replace(uri, '+', '%2B'))"), r"^.*?" + _escape(root) + "/", "")
     lines = F.split(F.col("value"), "\r\n|\r|\n", -1)
     # A final terminator leaves one empty piece that is not a line.
     lines = F.when(F.col("value").rlike("(\r\n|\r|\n)$"), F.slice(lines, 1, F.size(lines) - 1)

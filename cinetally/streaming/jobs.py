@@ -123,23 +123,24 @@ def line_dedupe(spark: SparkSession, landing: str, out_dir: str | None = None,
     A stateful aggregation keeps, per event (user, movie, rating, time; nulls equal),
     the smallest (path, line_no) and the greatest path seen so far; the state lives
     in the checkpoint, so restarts continue from it. Files arrive in path order and
-    a file never spans batches, so the smallest "greatest path" among a batch's
-    updated events is the batch's first file, and an event is new exactly when its
-    first occurrence is at or after that file. Each batch appends only its new
-    events, rewriting its own folder if it is replayed after a failure.
+    a file never spans batches. Each batch records its greatest path, and an event is new
+    exactly when its first occurrence sorts after the greatest path of all earlier batches.
+    A batch that is replayed after a failure rewrites its own folders.
     """
     out, ckpt = _dirs(spark, out_dir, checkpoint_dir, "stream_line_dedupe")
+    marks = f"{out.rstrip('/')}-greatest-paths"
     rows = valid_ratings(line_stream(spark, landing, files_per_batch))
     state = rows.groupBy(*EVENT).agg(F.min(F.struct("path", "line_no")).alias("first"),
                                      F.max("path").alias("last_path"))
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        first_file = batch.agg(F.min("last_path")).first()[0]
-        if first_file is None:
-            return
-        new = batch.where(F.col("first.path") >= F.lit(first_file)).select(
+        mark = batch.agg(F.max("last_path").alias("greatest"), F.lit(batch_id).alias("id"))
+        mark.write.mode("overwrite").parquet(f"{marks}/batch={batch_id:012d}")
+        earlier = spark.read.option("recursiveFileLookup", "true").parquet(marks)
+        before = earlier.where(F.col("id") < batch_id).agg(F.max("greatest")).first()[0]
+        new = batch.where(F.col("first.path") > F.lit(before or "")).select(
             F.col("first.path").alias("path"), F.col("first.line_no").alias("line_no"), *EVENT)
-        new.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
+        new.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
 
     query = (state.writeStream.outputMode("update").option("checkpointLocation", ckpt)
              .foreachBatch(append_new).trigger(availableNow=True).start())

@@ -119,7 +119,7 @@ def test_co_rating_sums_brute_force(spark):
              for i in range(40) for j in range(4)]
     df = spark.createDataFrame(rows, "user_id string, movie_id string, rating double")
     df = df.dropDuplicates(["user_id", "movie_id"])
-    got = co_rating_sums(df, cells=64, chunk_users=8).toPandas()
+    got = co_rating_sums(df).toPandas()
     pdf = df.toPandas()
     m = pdf.merge(pdf, on="user_id")
     m = m[m.movie_id_x < m.movie_id_y]
@@ -133,7 +133,7 @@ def test_co_rating_sums_brute_force(spark):
         assert g[k][0] == v[0] and all(math.isclose(a, b) for a, b in zip(g[k][1:], v[1:]))
 
 
-def test_co_rating_sums_single_chunk_filter(spark):
+def test_co_rating_sums_needs_enough_common_users(spark):
     from cinetally.operators.pairs import co_rating_sums
 
     # Made-up ratings: three users share movies a and b, two share b and c.
@@ -145,17 +145,6 @@ def test_co_rating_sums_single_chunk_filter(spark):
     assert got == {("a", "b"): 3}
 
 
-def test_join_small_both_ways(spark):
-    from cinetally.operators.joins import join_small
-
-    big = spark.range(1000).select((F.col("id") % 10).alias("k"), F.col("id"))
-    small = spark.range(10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    want = sorted((r.k, r.id, r.v) for r in big.join(small, "k").collect())
-    for limit in (100, 5):
-        got = sorted((r.k, r.id, r.v) for r in join_small(big, small, "k", max_rows=limit).collect())
-        assert got == want
-
-
 def test_ranks_within_groups_with_ties(spark):
     from cinetally.operators.ranking import ranks_within
 

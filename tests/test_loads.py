@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 
 from cinetally.plans import core, loads
 from cinetally.sources import loads as load_store
@@ -107,3 +108,16 @@ def test_dedupe_events(spark, make_tables):
                ["user_id", "movie_id", "rating", "copies", "first_path", "first_line_no"])
     assert got == [("1", "1", 4.0, 3, "r/0.csv", 1), ("1", "1", 4.5, 1, "r/1.csv", 3),
                    ("2", "1", None, 1, "r/0.csv", 2)]
+
+
+def test_unreadable_log_stops_the_load(spark, make_tables):
+    folder = make_tables({"rating_lines": rating_files()})
+    table = os.path.join(tempfile.mkdtemp(prefix="cinetally-load-"), "t")
+    loads.incremental_ratings_load(spark, folder, table_dir=table)
+    logged = [f for f in os.listdir(os.path.join(table, "log")) if f.startswith("part-")]
+    assert len(logged) == 1
+    # Made-up damage: the log can't be read any more.
+    with open(os.path.join(table, "log", logged[0]), "wb") as file:
+        file.write(b"broken")
+    with pytest.raises(Exception, match="(?i)parquet|read"):
+        loads.incremental_ratings_load(spark, folder, table_dir=table).count()
