@@ -11,20 +11,23 @@ from cinetally.llm.shared import stored
 def components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each node of the links (a, b): node, component.
 
-    Each round gives every node the smallest label among its neighbours and then the label
-    of its label, so the number of rounds grows with the logarithm of a component's width.
-    Every round is written to the shared folder; nothing is gathered in one place.
+    Each round gives every node the smallest label among its neighbours; from the third round on
+    also the label of that label, so that long chains need few rounds. Every round is written to
+    the shared folder; nothing is gathered in one place. Labels only fall, so their
+    sum tells when they are final.
     """
-    pairs = links.where("a <> b").select("a", "b")
-    both = stored(pairs.union(pairs.select("b", "a")).distinct())
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
-    while True:
-        known = labels.select(F.col("node").alias("b"), "component")
-        near = both.join(known, "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
-        lower = labels.join(near, "node").select("node", "component", F.least("component", "near").alias("lower"))
-        jump = labels.select(F.col("node").alias("lower"), F.col("component").alias("further"))
-        after = lower.join(jump, "lower").select("node", "component", F.least("lower", "further").alias("after"))
-        after = stored(after)
-        labels = after.select("node", F.col("after").alias("component"))
-        if after.where("after <> component").isEmpty():
-            return labels
+    pairs = links.select("a", "b")
+    loops = pairs.select("a", F.col("a").alias("b")).union(pairs.select("b", F.col("b").alias("a")))
+    both = stored(pairs.union(pairs.select("b", "a")).union(loops).distinct())
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
+    total = None
+    turn = 0
+    while total != (total := labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]):
+        turn += 1
+        labels = both.join(labels.toDF("b", "component"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("component"))
+        if turn > 2:
+            labels = stored(labels)
+            further = labels.toDF("component", "further")
+            labels = labels.join(further, "component").select("node", F.col("further").alias("component"))
+        labels = stored(labels)
+    return labels

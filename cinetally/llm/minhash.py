@@ -6,9 +6,9 @@ the text's signature, and every register keeps its earliest arrival. A shingle s
 as its next arrival comes too late for all registers. Two texts agree in a register with the
 probability Jaccard similarity of their weighted sets.
 
-Texts that agree in all registers of a band become candidates. Within a band's bucket only
-pairs with one chosen centre are compared, with another centre in each round and only between
-texts not yet in one class, so a bucket of any size costs about one comparison a text.
+Texts that agree in all registers of a band become candidates. Within a band's bucket texts are
+compared with one chosen centre, with another centre in each round and only if they
+aren't in one class yet, so a large group costs about one comparison a text.
 Candidates are verified by the exact share of common shingles.
 """
 
@@ -161,27 +161,45 @@ def without_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 def linked(buckets: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Components (node, component) of the nodes that share buckets and are alike enough.
 
-    Every round compares each text with one centre of each of its buckets, until a round
-    finds no new link.
+    Every round draws a centre for each bucket and compares each text with the one that it
+    shares most buckets with. From the second round on, only centres of other classes count. The
+    rounds end when all bands have brought no new link.
     """
-    spark = buckets.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    classes = spark.createDataFrame([], "node long, component long")
-    tried = links
-    turn = 0
-    while True:
+    centres = buckets.groupBy("band").agg(F.min_by("node", F.xxhash64("node")).alias("centre"))
+    links = stored(alike(nearest(buckets.join(centres, "band").where("node <> centre")), sets, least))
+    classes = components(links)
+    turn = idle = 0
+    while idle < 2:
         turn += 1
-        known = buckets.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        order = F.struct(F.xxhash64("node", "band", F.lit(turn)), "node", "component")
-        centres = known.groupBy("band").agg(F.min(order).alias("centre"))
-        pairs = known.join(centres, "band").where("component <> centre.component")
-        pairs = pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
-        pairs = stored(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
-        one, other = sets.toDF("a", "one"), sets.toDF("b", "other")
-        # common / (one + other - common) >= least, with the costly part only once
-        alike = F.size(F.array_intersect("one", "other")) * (1 + least) + 1e-9 >= least * (F.size("one") + F.size("other"))
-        new = stored(pairs.join(one, "a").join(other, "b").where(alike).select("a", "b"))
+        # Half of the bands in turn; a pair that is alike shares several of either half.
+        some = buckets.where(F.pmod("band", F.lit(2)) == turn % 2)
+        known = stored(some.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        split = known.groupBy("band").agg(
+            F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("chosen"),
+            F.min("component").alias("lowest"),
+            F.max("component").alias("highest"),
+        )
+        split = split.where("lowest <> highest").select("band", F.col("chosen.node").alias("centre"), F.col("chosen.component").alias("other"))
+        new = stored(alike(nearest(known.join(split, "band").where("component <> other")), sets, least))
         if new.isEmpty():
-            return classes
-        links, tried = links.union(new), tried.union(pairs)
-        classes = components(links)
+            idle += 1
+        else:
+            idle = 0
+            links = links.union(new)
+            classes = components(links)
+    return classes
+
+
+def nearest(pairs: DataFrame) -> DataFrame:
+    """For each node the one centre that it shares most bands with: a, b."""
+    counted = pairs.groupBy("node", "centre").agg(F.count("*").alias("n"))
+    best = F.max_by("centre", F.struct("n", "centre"))
+    return counted.groupBy("node").agg(best.alias("b")).select(F.col("node").alias("a"), "b")
+
+
+def alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose sets share at least `least` of their elements."""
+    one, other = sets.toDF("a", "one"), sets.toDF("b", "other")
+    # common / (one + other - common) >= least, with the costly part only once
+    enough = F.size(F.array_intersect("one", "other")) * (1 + least) + 1e-9 >= least * (F.size("one") + F.size("other"))
+    return pairs.join(one, "a").join(other, "b").where(enough).select("a", "b")

@@ -120,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000) -> Quali
     """
     size = 2**BITS + 1
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = FollowTheRegularisedLeader(size)
         seen = WordCodes(word_code)
         for batch in batches:
@@ -142,7 +142,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000) -> Quali
 
     sample = labelled_sample(docs, labels, "quality", sample_rows)
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id", F.lit(1)), "text")
-    found = np.frombuffer(ordered.mapInArrow(learn, "weights binary").first()[0], np.float32)
+    learned = ordered.mapInArrow(learn, "weights binary").first()
+    found = np.frombuffer(learned[0], np.float32) if learned else np.zeros(size)
     return QualityModel(found[:-1], float(found[-1]))
 
 
