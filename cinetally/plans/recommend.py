@@ -98,6 +98,10 @@ def als_rating_model(spark: SparkSession, folder: str, model_dir: str | None = N
     model.write().overwrite().save(os.path.join(out, "als"))
     ub.write.mode("overwrite").parquet(os.path.join(out, "user_bias"))
     mb.write.mode("overwrite").parquet(os.path.join(out, "movie_bias"))
+    # The factors are keyed by these integer ids, and biases stand around the mean.
+    uid.write.mode("overwrite").parquet(os.path.join(out, "user_ids"))
+    iid.write.mode("overwrite").parquet(os.path.join(out, "movie_ids"))
+    spark.createDataFrame([(float(mu),)], "mean double").write.mode("overwrite").parquet(os.path.join(out, "mean"))
     # Ids unseen in training map to an id no factor has; ALS then predicts NaN.
     unknown = F.lit(2147483647)
     test_ids = (_with_ids(spark, test, uid, iid)
