@@ -22,8 +22,9 @@ from cinetally.llm.shared import stored
 CELL = 2_000
 MOST_PIVOTS = 20_000
 CANDIDATES, DEGREE, ALPHA = 48, 24, 1.2
-AUDITED = 32
 BLOCK = 256
+#: Vectors searched for at once, and how many of them are audited.
+SEARCHED, AUDITED = 64, 2
 
 
 def unit(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
@@ -177,8 +178,8 @@ def vector_links(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         home = np.flatnonzero(np.asarray(cell["home"]))
         links = np.zeros(len(ids), np.int64)
         label = np.arange(len(ids))
-        for start in range(0, len(home), CELL):
-            queries = home[start : start + CELL]
+        for start in range(0, len(home), SEARCHED):
+            queries = home[start : start + SEARCHED]
             audited = queries[:: max(1, len(queries) // AUDITED)]
             there = int((own[audited] @ own.T >= least).sum()) - len(audited)
             for slack in (0.03, 0.2, 2.0):
