@@ -6,9 +6,9 @@ the text's signature, and every register keeps its earliest arrival. A shingle s
 as its next arrival comes too late for all registers. Two texts agree in a register with the
 probability Jaccard similarity of their weighted sets.
 
-Texts that agree in all registers of a band become candidates. Within a band's bucket texts are
-compared with one chosen centre, with another centre in each round and only if they
-aren't in one class yet, so a large group costs about one comparison a text.
+Texts that agree in all registers of a band become candidates. Every round draws a few centres
+for each band's bucket. A text is compared with those that it shares most bands with, if they
+aren't in its class yet, so a large group costs a few comparisons a text and round.
 Candidates are verified by the exact share of common shingles.
 """
 
@@ -29,6 +29,9 @@ from cinetally.llm.shared import WordCodes, stored, text_slices
 BANDS = 25
 ROWS = 5
 REGISTERS = BANDS * ROWS
+#: Centres drawn for each bucket in a round, and how many of them a text is compared with.
+CENTRES = 8
+COMPARED = 4
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -161,40 +164,38 @@ def without_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 def linked(buckets: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Components (node, component) of the nodes that share buckets and are alike enough.
 
-    Every round draws a centre for each bucket and compares each text with the one that it
-    shares most buckets with. From the second round on, only centres of other classes count. The
-    rounds end when all bands have brought no new link.
+    Every round draws other centres for each bucket and compares each text with the few of them
+    that it shares most buckets with. Only centres of other classes count, so work
+    shrinks as classes grow. The rounds end when one has brought no new link.
     """
-    centres = buckets.groupBy("band").agg(F.min_by("node", F.xxhash64("node")).alias("centre"))
-    links = stored(alike(nearest(buckets.join(centres, "band").where("node <> centre")), sets, least))
-    classes = components(links)
-    turn = idle = 0
-    while idle < 2:
-        turn += 1
-        # Half of the bands in turn; a pair that is alike shares several of either half.
-        some = buckets.where(F.pmod("band", F.lit(2)) == turn % 2)
-        known = stored(some.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    known = buckets.withColumn("component", F.col("node"))
+    links = classes = None
+    turn = 0
+    while True:
+        drawn = [F.min(F.struct(F.xxhash64("node", F.lit(turn * CENTRES + n)), "node", "component")) for n in range(CENTRES)]
         split = known.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("chosen"),
+            F.array_distinct(F.transform(F.array(*drawn), lambda one: F.struct(one["node"].alias("centre"), one["component"].alias("other")))).alias("centres"),
             F.min("component").alias("lowest"),
             F.max("component").alias("highest"),
         )
-        split = split.where("lowest <> highest").select("band", F.col("chosen.node").alias("centre"), F.col("chosen.component").alias("other"))
-        new = stored(alike(nearest(known.join(split, "band").where("component <> other")), sets, least))
-        if new.isEmpty():
-            idle += 1
-        else:
-            idle = 0
-            links = links.union(new)
-            classes = components(links)
-    return classes
+        split = split.where("lowest <> highest").select("band", "centres")
+        others = F.filter("centres", lambda one: one["other"] != F.col("component"))
+        met = known.join(split, "band").select("node", F.explode(others).alias("to"))
+        new = stored(alike(nearest(met.select("node", "to.centre")), sets, least))
+        links = links.union(new) if links else new
+        if classes and new.isEmpty():
+            return classes
+        classes = components(links)
+        known = stored(buckets.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        turn += 1
 
 
 def nearest(pairs: DataFrame) -> DataFrame:
-    """For each node the one centre that it shares most bands with: a, b."""
+    """For each node the few centres that it shares most bands with: a, b."""
     counted = pairs.groupBy("node", "centre").agg(F.count("*").alias("n"))
-    best = F.max_by("centre", F.struct("n", "centre"))
-    return counted.groupBy("node").agg(best.alias("b")).select(F.col("node").alias("a"), "b")
+    # A node has at most BANDS * CENTRES centres.
+    best = F.slice(F.sort_array(F.collect_list(F.struct("n", "centre")), asc=False), 1, COMPARED)
+    return counted.groupBy("node").agg(best.alias("best")).select(F.col("node").alias("a"), F.explode("best.centre").alias("b"))
 
 
 def alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
