@@ -167,3 +167,21 @@ def user_coverage_curve(spark: SparkSession, folder: str) -> DataFrame:
     n_users = F.col("users_before") + F.col("some")
     return found.select("percent", n_users.alias("n_users"), (F.col("rows_before") + F.col("some") * F.col("n")).alias("n_rows"),
                         (n_users / F.col("all_users")).alias("user_share"))
+
+
+def next_rated_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each movie, the k movies that most users rated directly after it.
+
+    A user's history holds each movie once, at its first rating; equal times go by movie id.
+    """
+    first = (_timed(spark, folder).where(F.col("user_id").isNotNull())
+             .groupBy("user_id", "movie_id").agg(F.min("ts").alias("ts")))
+    history = Window.partitionBy("user_id").orderBy("ts", "movie_id")
+    steps = (first.withColumn("next_movie_id", F.lead("movie_id").over(history))
+             .where(F.col("next_movie_id").isNotNull())
+             .groupBy("movie_id", "next_movie_id").agg(F.count(F.lit(1)).alias("n_users")))
+    leaving = steps.groupBy("movie_id").agg(F.sum("n_users").alias("n_leaving"))
+    top = top_per_group(steps, ["movie_id"], [F.col("n_users").desc(), "next_movie_id"], k)
+    return top.join(leaving, "movie_id").select(
+        "movie_id", F.col("rank").cast("int"), "next_movie_id", "n_users",
+        (F.col("n_users") / F.col("n_leaving")).alias("share"))

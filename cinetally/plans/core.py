@@ -24,14 +24,16 @@ from cinetally.sources.reports import read_key_value, stage, write_report, write
 
 
 def popularity_ranking(spark: SparkSession, folder: str, out_dir: str | None = None,
-                       single_file: bool = False) -> DataFrame:
+                       single_file: bool = False, keep_unmatched: bool = True) -> DataFrame:
     """Stage per-movie counts with titles, write the ordered report, return the rows.
 
     The report goes to ``out_dir`` (which must not exist): one line per movie,
-    ``00011<TAB>Title``, least rated first, ties by movie id.
+    ``00011<TAB>Title``, least rated first, ties by movie id. Movies that the catalog lacks
+    have no title, or are left out if ``keep_unmatched`` is off.
     """
     out = out_dir or fresh_dir(spark, "popularity_ranking")
-    per_movie = review_ops.popularity(inputs.ratings(spark, folder), inputs.catalog(spark, folder))
+    per_movie = review_ops.popularity(inputs.ratings(spark, folder), inputs.catalog(spark, folder),
+                                      keep_unmatched)
     staged = stage(per_movie, fresh_dir(spark, "popularity_ranking-staged"))
     write_report(staged, review_ops.popularity_line(staged), review_ops.POPULARITY_ORDER,
                  out, single_file)
@@ -40,11 +42,11 @@ def popularity_ranking(spark: SparkSession, folder: str, out_dir: str | None = N
 
 def top_rated(spark: SparkSession, folder: str, out_dir: str | None = None,
               count_above: int = 10, rating_above: float = 4.0,
-              single_file: bool = False) -> DataFrame:
+              single_file: bool = False, keep_unmatched: bool = True) -> DataFrame:
     """Stage the filtered per-movie aggregate, write the ordered report, return the rows."""
     out = out_dir or fresh_dir(spark, "top_rated")
     rows = review_ops.top_rated(inputs.ratings(spark, folder), inputs.catalog(spark, folder),
-                                count_above, rating_above)
+                                count_above, rating_above, keep_unmatched)
     staged = stage(rows, fresh_dir(spark, "top_rated-staged"))
     write_report(staged, review_ops.top_rated_line(staged), review_ops.TOP_RATED_ORDER,
                  out, single_file)
@@ -113,6 +115,32 @@ def ingest_movies(spark: SparkSession, folder: str, out_dir: str | None = None)
     return spark.read.parquet(os.path.join(out, "catalog"))
 
 
+def movie_id_repair(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rating movie ids that the catalog lacks, with the one catalog id that they may stand for.
+
+    Ids are taken as the same if they differ only in outer spaces and leading zeros. The
+    ratings, with ids repaired where exactly one catalog id fits, are written to ``out_dir``;
+    ``original_movie_id`` keeps the id as delivered.
+    """
+    out = out_dir or fresh_dir(spark, "repaired_ratings")
+    core_id = F.regexp_replace(F.trim("movie_id"), r"(?s)^0+(?=.)", "")
+    ratings = inputs.ratings(spark, folder)
+    known = inputs.catalog(spark, folder).select("movie_id")
+    candidates = known.groupBy(core_id.alias("core")).agg(
+        F.count(F.lit(1)).alias("n_candidates"), F.min("movie_id").alias("catalog_id"))
+    missing = (ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_rows"))
+               .join(known, "movie_id", "left_anti").withColumn("core", core_id))
+    report = stage(missing.join(candidates, "core", "left").select(
+        "movie_id", "n_rows", F.coalesce("n_candidates", F.lit(0)).cast("long").alias("n_candidates"),
+        F.when(F.col("n_candidates") == 1, F.col("catalog_id")).alias("catalog_id")),
+        fresh_dir(spark, "movie_id_repair"))
+    repaired = ratings.join(report.select("movie_id", "catalog_id"), "movie_id", "left")
+    repaired = repaired.withColumn("original_movie_id", F.col("movie_id")).withColumn(
+        "movie_id", F.coalesce("catalog_id", "movie_id"))
+    write_table(repaired.select(*ratings_source.RATING_COLUMNS, "original_movie_id"), out)
+    return report
+
+
 def staged_report_reload(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the popularity report, then read it back as key, value and count rows."""
     out = out_dir or fresh_dir(spark, "staged_report")

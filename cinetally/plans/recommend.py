@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators import recommend as rec
-from cinetally.operators.ranking import row_numbers
+from cinetally.operators.ranking import row_numbers, top_per_group
 from cinetally.plans import inputs
 from cinetally.plans.loads import upserted_ratings
 from cinetally.session import fresh_dir
@@ -73,6 +73,13 @@ def _with_ids(spark, rows, users, movies):
     return rows.join(users, "user_id", "left").join(movies, "movie_id", "left")
 
 
+def _fit_residuals(rows, base, rank=10, max_iter=10, reg=0.1):
+    """ALS factors of what the baseline leaves unexplained in each rating."""
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="uid", itemCol="iid",
+              ratingCol="residual", coldStartStrategy="nan", seed=7)
+    return als.fit(rows.select("uid", "iid", (F.col("rating") - base).alias("residual")))
+
+
 def als_rating_model(spark: SparkSession, folder: str, model_dir: str | None = None,
                      rank: int = 10, max_iter: int = 10, reg: float = 0.1) -> DataFrame:
     """Predict every held-out rating: baseline biases plus ALS factors of the residuals.
@@ -89,12 +96,8 @@ def als_rating_model(spark: SparkSession, folder: str, model_dir: str | None = N
     base = F.lit(mu) + F.coalesce(F.col("bu"), F.lit(0.0)) + F.coalesce(F.col("bi"), F.lit(0.0))
     ub = users.select("user_id", F.col("bias").alias("bu"))
     mb = movies.select("movie_id", F.col("bias").alias("bi"))
-    fit_rows = (_with_ids(spark, train, uid, iid).join(ub, "user_id", "left")
-                .join(mb, "movie_id", "left")
-                .select("uid", "iid", (F.col("rating") - base).alias("residual")))
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="uid", itemCol="iid",
-              ratingCol="residual", coldStartStrategy="nan", seed=7)
-    model = als.fit(fit_rows)
+    model = _fit_residuals(_with_ids(spark, train, uid, iid).join(ub, "user_id", "left")
+                           .join(mb, "movie_id", "left"), base, rank, max_iter, reg)
     model.write().overwrite().save(os.path.join(out, "als"))
     ub.write.mode("overwrite").parquet(os.path.join(out, "user_bias"))
     mb.write.mode("overwrite").parquet(os.path.join(out, "movie_bias"))
@@ -114,21 +117,38 @@ def als_rating_model(spark: SparkSession, folder: str, model_dir: str | None = N
 
 
 def als_top_recommendations(spark: SparkSession, folder: str, k: int = 10,
-                            bias_weight: float = 0.5) -> DataFrame:
-    """Ten unseen movies per user, ranked by a learned popularity-and-quality score.
-
-    The score is a learned model of the next rating event: the log-frequency of each
-    movie in the train rows plus ``bias_weight`` times its regularized rating bias
-    (both learned from the train rows), the same for every
-    user, so each user's list is the first k unseen movies of one global ranking.
+                            bias_weight: float = 0.5, taste_weight: float = 1.0,
+                            shortlist: int = 40) -> DataFrame:
+    """Ten unseen movies per user, chosen by the user's learned taste.
+
+    Each user's ``shortlist`` holds the first unseen movies of a ranking by log-frequency plus
+    ``bias_weight`` times the rating bias. It is put in order anew after adding
+    ``taste_weight`` times the rating that the user's and the movie's ALS factors predict
+    beyond the biases. All is learned from the train rows.
     """
     train, _ = _split(spark, folder)
-    mu, movies, _users = rec.biases(train, rounds=10, reg=10.0)
+    mu, movies, users = rec.biases(train, rounds=10, reg=10.0)
     scored = movies.select("movie_id", (F.log1p(F.col("n")) + F.lit(bias_weight) * F.col("bias"))
                            .alias("score"))
     ranked = row_numbers(scored, [F.col("score").desc(), "movie_id"], "item_rank")
-    users = train.select("user_id").distinct()
-    return rec.top_unseen(ranked, train.select("user_id", "movie_id"), users, k)
+    served = train.select("user_id").distinct()
+    listed = rec.top_unseen(ranked, train.select("user_id", "movie_id"), served, shortlist)
+
+    uid = rec.dense_ids(train, "user_id", "uid")
+    iid = rec.dense_ids(train, "movie_id", "iid")
+    rows = (_with_ids(spark, train, uid, iid)
+            .join(users.select("user_id", F.col("bias").alias("bu")), "user_id")
+            .join(movies.select("movie_id", F.col("bias").alias("bi")), "movie_id"))
+    model = _fit_residuals(rows, F.lit(mu) + F.col("bu") + F.col("bi"))
+    tastes = model.userFactors.toDF("uid", "taste").join(uid, "uid").drop("uid")
+    traits = model.itemFactors.toDF("iid", "trait").join(iid, "iid").drop("iid")
+    fit = F.aggregate(F.zip_with("taste", "trait", lambda a, b: (a * b).cast("double")),
+                      F.lit(0.0), lambda total, one: total + one)
+    personal = (listed.drop("rank").join(tastes, "user_id", "left").join(traits, "movie_id", "left")
+                .select("user_id", "movie_id",
+                        (F.col("score") + taste_weight * F.coalesce(fit, F.lit(0.0))).alias("score")))
+    return top_per_group(personal, ["user_id"], [F.col("score").desc(), "movie_id"], k).select(
+        "user_id", F.col("rank").cast("int"), "movie_id", "score")
 
 
 def movie_clusters(spark: SparkSession, folder: str, n_clusters: int = 20, rank: int = 8) -> DataFrame:
@@ -148,5 +168,3 @@ def movie_clusters(spark: SparkSession, folder: str, n_clusters: int = 20, rank:
     cat = inputs.catalog(spark, folder).select("movie_id", "title")
     return (clustered.join(iid, "iid").join(counts, "movie_id").join(cat, "movie_id", "left")
             .select("movie_id", "title", "cluster", "n_ratings", "mean_rating"))
-
-

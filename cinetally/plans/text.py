@@ -58,6 +58,21 @@ def top_words_per_file(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     return ranked.select("path", F.col("rank").cast("int"), "word", "word_count")
 
 
+def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k tokens most characteristic of each text file: frequent in it, rare in the others.
+
+    The score is the token's count in the file times ln(files / files with the token);
+    tokens of every file are left out.
+    """
+    n_all = inputs.text_lines(spark, folder).agg(F.count_distinct("path")).first()[0]
+    per_file = _file_word_counts(spark, folder)
+    rare = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") < n_all)
+    score = F.round(F.col("word_count") * F.log(F.lit(float(n_all)) / F.col("n_files")), 6)
+    ranked = top_per_group(per_file.join(rare, "word").withColumn("score", score), ["path"],
+                           [F.col("score").desc(), "word"], k)
+    return ranked.select("path", F.col("rank").cast("int"), "word", "word_count", "n_files", "score")
+
+
 def bigram_count(spark: SparkSession, folder: str) -> DataFrame:
     """Adjacent token pairs within lines."""
     t = tokens(F.col("line"))
@@ -128,5 +143,3 @@ def approx_distinct_tokens(spark: SparkSession, folder: str, rsd: float = 0.01)
     occ = explode_tokens(inputs.text_lines(spark, folder), "line")
     return occ.agg(F.count(F.lit(1)).alias("n_tokens"),
                    F.approx_count_distinct("word", rsd).cast("double").alias("est_distinct"))
-
-
