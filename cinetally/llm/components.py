@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cinetally.llm.shared import stored
@@ -20,14 +20,16 @@ def components(links: DataFrame) -> DataFrame:
     loops = pairs.select("a", F.col("a").alias("b")).union(pairs.select("b", F.col("b").alias("a")))
     both = stored(pairs.union(pairs.select("b", "a")).union(loops).distinct())
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
-    total = None
+    total, before = 0, None
     turn = 0
-    while total != (total := labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]):
+    while total != before:
         turn += 1
         labels = both.join(labels.toDF("b", "component"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("component"))
         if turn > 2:
             labels = stored(labels)
             further = labels.toDF("component", "further")
             labels = labels.join(further, "component").select("node", F.col("further").alias("component"))
-        labels = stored(labels)
+        seen = Observation()
+        labels = stored(labels.observe(seen, F.sum(F.col("component").cast("decimal(38,0)")).alias("total")))
+        total, before = seen.get["total"], total
     return labels

@@ -7,7 +7,8 @@ as its next arrival comes too late for all registers. Two texts agree in a regis
 probability Jaccard similarity of their weighted sets.
 
 Texts that agree in all registers of a band become candidates. Every round draws a few centres
-for each band's bucket. A text is compared with those that it shares most bands with, if they
+for each band's bucket, some at random and some among the texts that share most with others, as
+edited copies are often closer to their original than to each other. A text is compared with those that it shares most bands with, if they
 aren't in its class yet, so a large group costs a few comparisons a text and round.
 Candidates are verified by the exact share of common shingles.
 """
@@ -19,7 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.llm.components import components
@@ -29,9 +30,10 @@ from cinetally.llm.shared import WordCodes, stored, text_slices
 BANDS = 25
 ROWS = 5
 REGISTERS = BANDS * ROWS
-#: Centres drawn for each bucket in a round, and how many of them a text is compared with.
-CENTRES = 8
-COMPARED = 4
+#: Centres drawn for each bucket in the first round: how strongly each draw favours texts with many candidates.
+CENTRES = (0, 0, 4, 8, 16, 16, 32, 32)
+#: How many of the centres a text is compared with in the first round. Later rounds draw and compare more.
+COMPARED = 8
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -132,8 +134,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     texts = signed.groupBy("text_key").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("doc_id"))
     texts = stored(texts.withColumn("node", F.monotonically_increasing_id()))
     bands = texts.select("node", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    buckets = stored(bands.join(shared, "band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    candidates = F.log(F.sum("n").over(Window.partitionBy("node")))
+    buckets = stored(bands.join(shared, "band").select("node", "band", candidates.alias("candidates")))
     wanted = texts.join(buckets.select("node").distinct(), "node")
     wanted = wanted.select("node", "text_key", F.col("doc_id").alias("first_id"))
     rows = keyed(docs).join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
@@ -166,41 +169,50 @@ def linked(buckets: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
     Every round draws other centres for each bucket and compares each text with the few of them
     that it shares most buckets with. Only centres of other classes count, so work
-    shrinks as classes grow. The rounds end when one has brought no new link.
+    shrinks as classes grow. A link found joins the classes of its two texts, so each round
+    handles its own links only. The rounds end when one has brought no new link.
     """
     known = buckets.withColumn("component", F.col("node"))
-    links = classes = None
     turn = 0
     while True:
-        drawn = [F.min(F.struct(F.xxhash64("node", F.lit(turn * CENTRES + n)), "node", "component")) for n in range(CENTRES)]
+        turn += 1
+        drawn = [F.min(F.struct(draw(1000 * turn + n, favour), "node", "component")) for n, favour in enumerate(CENTRES * turn)]
         split = known.groupBy("band").agg(
             F.array_distinct(F.transform(F.array(*drawn), lambda one: F.struct(one["node"].alias("centre"), one["component"].alias("other")))).alias("centres"),
             F.min("component").alias("lowest"),
             F.max("component").alias("highest"),
         )
-        split = split.where("lowest <> highest").select("band", "centres")
+        split = split.where("lowest <> highest").select(F.col("band").alias("_band"), "centres")
+        foreign = F.exists("centres", lambda one: one["other"] != F.col("component"))
         others = F.filter("centres", lambda one: one["other"] != F.col("component"))
-        met = known.join(split, "band").select("node", F.explode(others).alias("to"))
-        new = stored(alike(nearest(met.select("node", "to.centre")), sets, least))
-        links = links.union(new) if links else new
-        if classes and new.isEmpty():
-            return classes
-        classes = components(links)
-        known = stored(buckets.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        turn += 1
+        met = known.join(split, (F.col("band") == F.col("_band")) & foreign).select("node", "component", F.explode(others).alias("to"))
+        pairs = stored(nearest(met.select("node", "component", "to.*"), COMPARED * turn))
+        new = stored(alike(pairs, sets, least))
+        if new.isEmpty():
+            return known.select("node", "component").distinct()
+        joined = components(new).toDF("component", "joined")
+        known = known.join(joined, "component", "left")
+        known = stored(known.select("node", "band", "candidates", F.coalesce("joined", "component").alias("component")))
+
+
+def draw(seed: int, favour: int) -> Column:
+    """A node's random number in a draw that the least one wins, with chances as candidates ** favour."""
+    chance = (F.shiftrightunsigned(F.xxhash64("node", F.lit(seed)), 11) + 0.5) / 2.0**53
+    return F.log(-F.log(chance)) - favour * F.col("candidates")
 
 
-def nearest(pairs: DataFrame) -> DataFrame:
-    """For each node the few centres that it shares most bands with: a, b."""
-    counted = pairs.groupBy("node", "centre").agg(F.count("*").alias("n"))
-    # A node has at most BANDS * CENTRES centres.
-    best = F.slice(F.sort_array(F.collect_list(F.struct("n", "centre")), asc=False), 1, COMPARED)
-    return counted.groupBy("node").agg(best.alias("best")).select(F.col("node").alias("a"), F.explode("best.centre").alias("b"))
+def nearest(met: DataFrame, most: int) -> DataFrame:
+    """For each node the `most` centres that it shares most bands with: one, other and the classes of both, a and b."""
+    counted = met.groupBy("node", "component", "centre", "other").agg(F.count("*").alias("n"))
+    # A node meets a few centres in each of its bands, so its list is short.
+    best = F.slice(F.sort_array(F.collect_list(F.struct("n", "centre", "other")), asc=False), 1, most)
+    chosen = counted.groupBy("node", "component").agg(best.alias("best")).select("node", "component", F.explode("best").alias("to"))
+    return chosen.select(F.col("node").alias("one"), F.col("to.centre").alias("other"), F.col("component").alias("a"), F.col("to.other").alias("b"))
 
 
 def alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose sets share at least `least` of their elements."""
-    one, other = sets.toDF("a", "one"), sets.toDF("b", "other")
-    # common / (one + other - common) >= least, with the costly part only once
-    enough = F.size(F.array_intersect("one", "other")) * (1 + least) + 1e-9 >= least * (F.size("one") + F.size("other"))
-    return pairs.join(one, "a").join(other, "b").where(enough).select("a", "b")
+    """The classes (a, b) of the pairs whose sets share at least `least` of their elements."""
+    left, right = sets.toDF("one", "own"), sets.toDF("other", "its")
+    # common / (own + its - common) >= least, with the costly part only once
+    enough = F.size(F.array_intersect("own", "its")) * (1 + least) + 1e-9 >= least * (F.size("own") + F.size("its"))
+    return pairs.join(left, "one").join(right, "other").where(enough).select("a", "b").distinct()
