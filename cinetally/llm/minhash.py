@@ -10,7 +10,8 @@ Texts that agree in all registers of a band become candidates. Every round draws
 for each band's bucket, some at random and some among the texts that share most with others, as
 edited copies are often closer to their original than to each other. A text is compared with those that it shares most bands with, if they
 aren't in its class yet, so a large group costs a few comparisons a text and round.
-Candidates are verified by the exact share of common shingles.
+Once rounds find little, a join on rare shingles meets all alike texts that still share a bucket
+but no class. Candidates are verified by the exact share of common shingles.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ REGISTERS = BANDS * ROWS
 CENTRES = (0, 0, 4, 8, 16, 16, 32, 32)
 #: How many of the centres a text is compared with in the first round. Later rounds draw and compare more.
 COMPARED = 8
+#: Rounds end when one joins fewer than one in so many texts; the join on rare shingles finds the rest.
+FEW = 1_000
+#: Texts with the same shingle that one block compares with all others that have it.
+TOGETHER = 2_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -170,11 +175,14 @@ def linked(buckets: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     Every round draws other centres for each bucket and compares each text with the few of them
     that it shares most buckets with. Only centres of other classes count, so work
     shrinks as classes grow. A link found joins the classes of its two texts, so each round
-    handles its own links only. The rounds end when one has brought no new link.
+    handles its own links only. When a round has brought few new links, all pairs left
+    that can be alike are compared.
     """
     known = buckets.withColumn("component", F.col("node"))
+    few = sets.count() / FEW
     turn = 0
-    while True:
+    found = few + 1
+    while found > few:
         turn += 1
         drawn = [F.min(F.struct(draw(1000 * turn + n, favour), "node", "component")) for n, favour in enumerate(CENTRES * turn)]
         split = known.groupBy("band").agg(
@@ -188,11 +196,42 @@ def linked(buckets: DataFrame, sets: DataFrame, least: float) -> DataFrame:
         met = known.join(split, (F.col("band") == F.col("_band")) & foreign).select("node", "component", F.explode(others).alias("to"))
         pairs = stored(nearest(met.select("node", "component", "to.*"), COMPARED * turn))
         new = stored(alike(pairs, sets, least))
-        if new.isEmpty():
-            return known.select("node", "component").distinct()
-        joined = components(new).toDF("component", "joined")
-        known = known.join(joined, "component", "left")
-        known = stored(known.select("node", "band", "candidates", F.coalesce("joined", "component").alias("component")))
+        found = new.count()
+        if found:
+            known = stored(joined(known, new))
+    split = known.groupBy("band").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
+    apart = known.join(split.where("lowest <> highest"), "band").select("node", "component").distinct()
+    pairs = stored(rare_pairs(apart.join(sets, "node"), least))
+    return joined(known, stored(alike(pairs, sets, least))).select("node", "component").distinct()
+
+
+def joined(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The nodes with their classes after the links (a, b) between classes have joined some."""
+    known = known.join(components(new).toDF("component", "joined"), "component", "left")
+    return known.select("node", "band", "candidates", F.coalesce("joined", "component").alias("component"))
+
+
+def rare_pairs(texts: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts (node, component, own) of different classes that can be alike enough: one, other, a and b.
+
+    If the shingles of all texts are put in one order, two texts that share `least` of them also share one
+    among the first 1 - `least` of each and one more. The rarest come first, so few texts
+    meet. Where a shared shingle stands also limits how many can follow that are shared.
+    """
+    words = texts.select("node", "component", F.explode("own").alias("shingle"))
+    counts = words.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("component") != F.max("component")).alias("open"))
+    ranked = F.sort_array(F.collect_list(F.struct("n", "shingle", "open")))
+    rows = words.join(counts, "shingle").groupBy("node", "component").agg(ranked.alias("own")).withColumn("size", F.size("own"))
+    first = F.expr(f"slice(own, 1, int(size - ceil({least!r}D * size - 1e-9) + 1))")
+    rows = rows.select("node", "component", "size", F.posexplode(first).alias("place", "it")).where("it.open")
+    rows = stored(rows.select("node", "component", "it.shingle", (F.col("it.n") / TOGETHER).cast("int").alias("blocks"), "size", (F.col("size") - F.col("place")).alias("rest")))
+    left = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks") + 1).cast("int")).drop("blocks")
+    right = rows.withColumn("block", F.explode(F.sequence(F.lit(0), "blocks"))).drop("blocks")
+    right = right.select("shingle", "block", *[F.col(name).alias(f"its_{name}") for name in ("node", "component", "size", "rest")])
+    enough = F.least("rest", "its_rest") * (1 + least) + 1e-9 >= least * (F.col("size") + F.col("its_size"))
+    same = (left["shingle"] == right["shingle"]) & (left["block"] == right["block"])
+    pairs = left.join(right, same & (F.col("component") < F.col("its_component")) & enough)
+    return pairs.select(F.col("node").alias("one"), F.col("its_node").alias("other"), F.col("component").alias("a"), F.col("its_component").alias("b")).distinct()
 
 
 def draw(seed: int, favour: int) -> Column:

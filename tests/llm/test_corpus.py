@@ -80,6 +80,15 @@ def test_near_copies_against_brute_force(spark):
     assert left.columns == docs.columns and left.count() == len(set(label)) + 1
 
 
+def test_two_near_copies_in_a_crowded_bucket(spark):
+    # One bucket of 600 texts, of which only two are alike.
+    sets = [(n, [*range(100 * n, 100 * n + 50), *range(-50, 0)]) for n in range(600)]
+    sets[411] = (411, [*sets[187][1][:-10], *range(-70, -60)])
+    buckets = spark.createDataFrame([(n, 7, 1.0) for n in range(600)], "node long, band long, candidates double")
+    found = minhash.linked(buckets, spark.createDataFrame(sets, "node long, own array<int>"), 0.8).collect()
+    assert {tuple(r) for r in found} == {(n, 187 if n == 411 else n) for n in range(600)}
+
+
 def test_fingerprints_estimate_likeness(spark, docs):
     texts = spark.createDataFrame([(" ".join(map(str, range(900))), " ".join(map(str, range(450, 1350))))], "a string, b string")
     prints = texts.select(fingerprints.fingerprint(texts.a, 256).alias("a"), fingerprints.fingerprint(texts.b, 256).alias("b"))
