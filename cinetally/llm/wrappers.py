@@ -3,8 +3,9 @@
 A wrapper is a regular expression without unions over elements and text. The first page of a
 host is its own wrapper; every further page is aligned with it. Where the two differ, an element
 becomes optional, or repeated if it stands next to an equal one, and text becomes a slot. Each
-slot remembers how much text it has held. The slots of the article, or else of the element
-with the most running text, are the main text.
+slot remembers how much text it has held, and on how many pages. The slots of the article are the
+main text of a page. On a page without one, they are those of the element that
+usually holds the most running text among the page's own, as pages of a host can differ in layout.
 
 Wrappers align with each other as pages do, so each task infers its own and they are
 joined afterwards.
@@ -99,8 +100,8 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
 
 def wrapper_of(page: str) -> list:
-    """A page as a wrapper: [key, mark, characters of text, children]; mark is "", "?", "+" or "*"."""
-    root: list = ["", "", 0, []]
+    """A page as a wrapper: [key, mark, characters of text, children, pages]; mark is "", "?", "+" or "*"."""
+    root: list = ["", "", 0, [], 1]
     open_path: tuple[str, ...] = ()
     elements = [root]
     for path, text in blocks(page):
@@ -108,11 +109,16 @@ def wrapper_of(page: str) -> list:
             same = next((n for n, (a, b) in enumerate(zip(path, open_path, strict=False)) if a != b), min(len(path), len(open_path)))
             del elements[same + 1 :]
             for key in path[same:]:
-                elements.append([key, "", 0, []])
+                elements.append([key, "", 0, [], 1])
                 elements[-2][3].append(elements[-1])
             open_path = path
         elements[-1][2] += len(text.strip())
-    return folded(root)
+    return on_one_page(folded(root))
+
+
+def on_one_page(element: list) -> list:
+    """The element with a page count of one, however often it is repeated."""
+    return [*element[:3], [on_one_page(child) for child in element[3]], 1]
 
 
 def folded(element: list) -> list:
@@ -124,7 +130,7 @@ def folded(element: list) -> list:
             children[-1][1] = "*" if "?" in children[-1][1] or "*" in children[-1][1] else "+"
         else:
             children.append(child)
-    return [*element[:3], children]
+    return [*element[:3], children, element[4]]
 
 
 def aligned(one: list, other: list) -> list:
@@ -139,48 +145,51 @@ def aligned(one: list, other: list) -> list:
             children += [[x[0], "*" if x[1] in ("+", "*") else "?", *x[2:]] for x in left[a:b] + right[c:d]]
     marks = {one[1], other[1]}
     repeated, optional = marks & {"+", "*"}, marks & {"?", "*"}
-    return [one[0], "*" if repeated and optional else "+" if repeated else "?" if optional else "", one[2] + other[2], children]
+    return [one[0], "*" if repeated and optional else "+" if repeated else "?" if optional else "", one[2] + other[2], children, one[4] + other[4]]
 
 
-def main_slots(wrapper: list) -> list[str]:
-    """Paths of the slots that hold the main text, as strings of keys joined by " > "."""
-    articles: list[tuple[int, list[str]]] = []
-    others: list[tuple[int, list[str]]] = []
+def main_slots(wrapper: list) -> tuple[list[str], list[str]]:
+    """The slots of articles, and all slots that can hold main text, as paths of keys joined by " > ".
 
-    def visit(element: list, path: tuple[str, ...], inside: bool) -> tuple[list[str], int]:
-        """The slots of an element that aren't surroundings, and the text that stands right in it."""
-        key, _, size, children = element
+    The latter are in the order of the running text that their elements hold on a page that has them.
+    """
+    articles: set[str] = set()
+    found: list[tuple[float, str]] = []
+
+    def visit(element: list, path: tuple[str, ...], inside: bool) -> int:
+        """Notes the slots of an element that aren't surroundings; returns the text that stands right in it."""
+        key, _, size, children, pages = element
         name, _, classes = key.partition(".")
         if name in NOT_TEXT or NOT_MAIN.search(classes) or (name == "header" and not inside):
-            return [], 0
-        article = bool(ARTICLE.search(key.replace(".", " ", 1) if name != "article" else "article"))
-        slots, running = [" > ".join(path)], size
+            return 0
+        inside = inside or bool(ARTICLE.search(key.replace(".", " ", 1) if name != "article" else "article"))
+        running = size
         for child in children:
-            own, text = visit(child, (*path, child[0]), inside or article)
-            slots += own
+            text = visit(child, (*path, child[0]), inside)
             running += text if child[0].partition(".")[0] in ("p", "blockquote", "pre", "ul", "ol", "li") else 0
-        if article and not inside:
-            articles.append((running, slots))
-        others.append((running, slots))
-        return slots, running
+        slot = " > ".join(path)
+        if inside:
+            articles.add(slot)
+        found.append((running / pages, slot))
+        return running
 
     visit(wrapper, (), False)
-    if articles:
-        return sorted({slot for _, slots in articles for slot in slots})
     # The outermost of equals comes last; it also has the headings.
-    return sorted(set(max(reversed(others), key=lambda found: found[0])[1])) if others else []
+    ranked = sorted(reversed(found), key=lambda one: -one[0])
+    return sorted(articles), list(dict.fromkeys(slot for _, slot in ranked))
 
 
-def main_text(page: str, slots: set[str]) -> str:
-    """The text of a page that stands in the given slots."""
-    known: dict[tuple[str, ...], bool] = {}
-    parts = []
-    for path, text in blocks(page):
-        if path not in known:
-            known[path] = " > ".join(path) in slots
-        if known[path]:
-            parts.append(text or " ")
-    return " ".join(html.unescape("".join(parts)).split())
+def main_text(page: str, articles: set[str], ranks: dict[str, int]) -> str:
+    """The text of a page in its article, or else in the first element by rank that has text on it."""
+    pieces = list(blocks(page))
+    slots = {path: " > ".join(path) for path, _ in pieces}
+    wanted = {path for path, slot in slots.items() if slot in articles}
+    if not wanted:
+        filled = {path for path, text in pieces if slots[path] in ranks and text.strip()}
+        around = {path[:n] for path in filled for n in range(len(path) + 1)}
+        main = min(around, key=lambda path: ranks[" > ".join(path)], default=None)
+        wanted = {path for path, slot in slots.items() if main is not None and path[: len(main)] == main and slot in ranks}
+    return " ".join(html.unescape("".join(text or " " for path, text in pieces if path in wanted)).split())
 
 
 def with_host(pages: DataFrame) -> DataFrame:
@@ -225,20 +234,23 @@ def extract(pages: DataFrame, column: str = "text") -> DataFrame:
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [main_slots(json.loads(text.as_py())) for text in batch["wrapper"]]
-            yield pa.RecordBatch.from_arrays([batch["_host"], pa.array(found, pa.list_(pa.string()))], ["_host", "_slots"])
+            found = [json.dumps(main_slots(json.loads(text.as_py()))) for text in batch["wrapper"]]
+            yield pa.RecordBatch.from_arrays([batch["_host"], pa.array(found, pa.string())], ["_host", "_slots"])
 
     @F.arrow_udf("string")
     def read(page: pa.Array, slots: pa.Array) -> pa.Array:
-        sets: dict[tuple, set] = {}
+        known: dict[str, tuple[set[str], dict[str, int]]] = {}
         texts: list[str] = []
         own = slots.to_pylist()
         for part in text_slices(page.to_pylist()):
             for text in part:
-                wanted = tuple(own[len(texts)] or ())
-                texts.append(main_text(text, sets.setdefault(wanted, set(wanted))))
+                host = own[len(texts)]
+                if host not in known:
+                    articles, ranked = json.loads(host)
+                    known[host] = set(articles), {slot: n for n, slot in enumerate(ranked)}
+                texts.append(main_text(text, *known[host]))
         return pa.array(texts, pa.string())
 
-    chosen = infer_wrappers(pages).mapInArrow(slots, "_host string, _slots array<string>")
+    chosen = infer_wrappers(pages).mapInArrow(slots, "_host string, _slots string")
     joined = with_host(pages).join(chosen, "_host", "left")
     return joined.withColumn(column, read("html", "_slots")).drop("_host", "_slots")

@@ -122,6 +122,18 @@ def test_page_text(spark):
     assert got == {0: "Head & 0 One bold two x", 1: "Head & 1 One bold two x", 2: "Head & 2 One bold two x", 3: "", 4: "Only"}
 
 
+def test_page_text_of_hosts_with_several_layouts(spark):
+    teaser = "<div class=intro><p>Welcome to all</p></div>"
+    kinds = {
+        "mixed": ["<article><p>Article %d</p></article>"] * 3 + ["<div class=content><p>Plain page %d</p></div>"],
+        "plain": [teaser + "<div class=content><p>The longer text of page %d</p></div>"] * 9 + [teaser + "<div class=body><p>Another layout on page %d</p></div>"],
+    }
+    rows = [(f"{host} {n}", f"http://{host}.example/{n}", page % n) for host, pages in kinds.items() for n, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    want = {f"mixed {n}": f"Article {n}" for n in range(3)} | {"mixed 3": "Plain page 3", "plain 9": "Another layout on page 9"}
+    assert got == want | {f"plain {n}": f"The longer text of page {n}" for n in range(9)}
+
+
 def test_preferences_share_the_longest_prefix(spark):
     # Made-up chat turns.
     chosen = [("user", "hi"), ("assistant", "hello"), ("user", "why"), ("assistant", "because")]
