@@ -1,12 +1,9 @@
-"""Near-duplicate vectors by search in a robust-pruned graph.
+"""Near-duplicate vectors by comparison within overlapping cells.
 
 The vectors of a label are dealt to cells around pivots drawn from them. A vector also joins
 each neighbouring cell that may hold a vector within reach of it, so every link lies
-within the home cell of each of its ends. Each cell builds a graph in which a vector keeps those
-neighbours that no kept one stands for; the lists that a vector has in several cells are united.
-A search walks greedily from the cell's medoid towards a vector and then expands through all
-vectors in range. Every cell audits its recall on some of its vectors and searches more widely if
-links are missing. Links are verified in double precision.
+within the home cell of each of its ends. There each vector is compared with all others in
+double precision, so no link is missed.
 """
 
 from __future__ import annotations
@@ -21,10 +18,8 @@ from cinetally.llm.shared import stored
 
 CELL = 2_000
 MOST_PIVOTS = 20_000
-CANDIDATES, DEGREE, ALPHA = 48, 24, 1.2
+#: Vectors compared at once with all others of a cell.
 BLOCK = 256
-#: Vectors searched for at once, and how many of them are audited.
-SEARCHED, AUDITED = 64, 2
 
 
 def unit(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
@@ -35,74 +30,6 @@ def unit(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def pruned_graph(vectors: np.ndarray) -> np.ndarray:
-    """Neighbours of each vector, padded with -1.
-
-    From its nearest vectors each keeps the nearest, drops those that are closer to the kept
-    one than to itself (by the factor ALPHA), and goes on with the rest.
-    """
-    count = len(vectors)
-    width = min(CANDIDATES, count - 1)
-    graph = np.full((count, DEGREE), -1)
-    for start in range(0, count if width else 0, BLOCK):
-        rows = np.arange(start, min(start + BLOCK, count))
-        near = vectors[rows] @ vectors.T
-        near[np.arange(len(rows)), rows] = -np.inf
-        found = np.argpartition(-near, width - 1, axis=1)[:, :width]
-        order = np.argsort(-np.take_along_axis(near, found, 1), axis=1, kind="stable")
-        found = np.take_along_axis(found, order, 1)
-        away = 2 - 2 * np.take_along_axis(near, found, 1)
-        own = vectors[found]
-        between = 2 - 2 * own @ own.transpose(0, 2, 1)
-        left = np.ones(found.shape, bool)
-        for place in range(DEGREE):
-            some = left.any(axis=1)
-            pick = left.argmax(axis=1)
-            graph[rows[some], place] = found[some, pick[some]]
-            left &= ALPHA**2 * between[np.arange(len(rows)), pick] > away
-            left[np.arange(len(rows)), pick] = False
-    return graph
-
-
-def search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float, slack: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs found (place in `queries`, vector) with a cosine of at least `least`."""
-    medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
-    at = np.full(len(queries), medoid)
-    best = vectors[queries] @ vectors[medoid]
-    moving = np.arange(len(queries))
-    while len(moving):
-        around = graph[at[moving]]
-        near = np.einsum("qnd,qd->qn", vectors[around], vectors[queries[moving]])
-        near[around < 0] = -np.inf
-        step = near.argmax(axis=1)
-        value = near[np.arange(len(moving)), step]
-        better = value > best[moving] + 1e-12
-        moving, step, value, around = moving[better], step[better], value[better], around[better]
-        at[moving], best[moving] = around[np.arange(len(moving)), step], value
-
-    seen = np.zeros((len(queries), len(vectors)), bool)
-    everyone = np.arange(len(queries))
-    asked, reached = np.concatenate([everyone, everyone]), np.concatenate([queries, at])
-    pairs = []
-    while len(asked):
-        place = np.unique(asked * len(vectors) + reached)
-        asked, reached = np.divmod(place, len(vectors))
-        fresh = ~seen[asked, reached]
-        asked, reached = asked[fresh], reached[fresh]
-        seen[asked, reached] = True
-        near = np.concatenate([
-            np.einsum("pd,pd->p", vectors[queries[asked[n : n + 100_000]]], vectors[reached[n : n + 100_000]])
-            for n in range(0, len(asked), 100_000)
-        ] or [np.empty(0)])
-        linked = (near >= least) & (queries[asked] != reached)
-        pairs.append((asked[linked], reached[linked]))
-        on = near >= least - slack
-        around = graph[reached[on]]
-        asked, reached = np.repeat(asked[on], graph.shape[1]), around.ravel()
-        asked, reached = asked[reached >= 0], reached[reached >= 0]
-    return np.concatenate([a for a, _ in pairs]), np.concatenate([b for _, b in pairs])
-
-
 def spanning(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The least place that each of `count` places is connected with."""
     label = np.arange(count)
@@ -161,37 +88,22 @@ def vector_links(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     members = stored(with_cells(nodes, least))
     cells = ["label", "size", "cell"]
 
-    def build(cell: pa.Table) -> pa.Table:
-        graph = pruned_graph(unit(cell["vector"], len(cell)))
-        ids = np.asarray(cell["node"])
-        one, place = np.nonzero(graph >= 0)
-        other = graph[one, place]
-        return pa.table({"node": np.concatenate([ids[one], ids[other]]), "near": np.concatenate([ids[other], ids[one]])})
-
     def find(cell: pa.Table) -> pa.Table:
         own, ids, copies = unit(cell["vector"], len(cell)), np.asarray(cell["node"]), np.asarray(cell["copies"])
-        places = {node: n for n, node in enumerate(ids.tolist())}
-        lists = [[places[near] for near in found or () if near in places] for found in cell["near"].to_pylist()]
-        graph = np.full((len(ids), max(1, *map(len, lists))), -1)
-        for n, found in enumerate(lists):
-            graph[n, : len(found)] = found
         home = np.flatnonzero(np.asarray(cell["home"]))
         links = np.zeros(len(ids), np.int64)
         label = np.arange(len(ids))
-        for start in range(0, len(home), SEARCHED):
-            queries = home[start : start + SEARCHED]
-            audited = queries[:: max(1, len(queries) // AUDITED)]
-            there = int((own[audited] @ own.T >= least).sum()) - len(audited)
-            for slack in (0.03, 0.2, 2.0):
-                one, other = search(own, graph, queries, least, slack)
-                if np.isin(queries[one], audited).sum() >= there:
-                    break
-            np.add.at(links, queries[one], copies[other])
-            label = np.minimum(label, spanning(len(ids), np.append(queries[one], np.arange(len(ids))), np.append(other, label)))
-        return pa.table({"node": ids, "links": np.where(np.asarray(cell["home"]), links, 0), "root": ids[label]})
-
-    near = members.groupBy(*cells).applyInArrow(build, "node long, near long").groupBy("node").agg(F.collect_set("near").alias("near"))
-    found = stored(members.join(near, "node", "left").groupBy(*cells).applyInArrow(find, "node long, links long, root long"))
+        for start in range(0, len(home), BLOCK):
+            asked = home[start : start + BLOCK]
+            near = own[asked] @ own.T >= least
+            near[np.arange(len(asked)), asked] = False
+            links[asked] = near @ copies
+            one, other = np.nonzero(near)
+            if len(one):
+                label = np.minimum(label, spanning(len(ids), np.append(asked[one], np.arange(len(ids))), np.append(other, label)))
+        return pa.table({"node": ids, "links": links, "root": ids[label]})
+
+    found = stored(members.groupBy(*cells).applyInArrow(find, "node long, links long, root long"))
     groups = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counted = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = nodes.join(counted, "node").join(groups, "node", "left")

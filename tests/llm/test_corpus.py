@@ -109,6 +109,22 @@ def test_vector_links(spark):
     assert got == {n: (3, 1) if n in (1, 2, 3, 10) else (0, n) for n in range(1, 13)}
 
 
+def tight_groups(spark, size):
+    """Two groups of near copies, a little apart from each other, and their links by brute force."""
+    random = np.random.default_rng(3)
+    middles = np.eye(32)[0] + np.array([[0.0], [0.175]]) * np.eye(32)[1]
+    found = np.repeat(middles, size, axis=0) + random.normal(0, 0.004, (2 * size, 32))
+    scaled = found / np.linalg.norm(found, axis=1, keepdims=True)
+    rows = [(n, own, 1) for n, own in enumerate(found.tolist())]
+    return spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), (scaled @ scaled.T >= 0.98).sum(axis=1) - 1
+
+
+def test_links_between_tight_groups(spark):
+    vectors, want = tight_groups(spark, 300)
+    got = vector_links.vector_links(vectors).toPandas().sort_values("vec_id")
+    assert got.n_links.tolist() == want.tolist() and set(got.component_id) == {0}
+
+
 def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(100, 100)], "a long, b long")
     assert {tuple(r) for r in components(chain).collect()} == {(n, 0) for n in range(41)} | {(100, 100)}
