@@ -3,7 +3,8 @@
 The vectors of a label are dealt to cells around pivots drawn from them. A vector also joins
 each neighbouring cell that may hold a vector within reach of it, so every link lies
 within the home cell of each of its ends. There each vector is compared with all others in
-double precision, so no link is missed.
+double precision, so no link is missed. Crowded cells are split into blocks, and each block is
+compared with each other one by itself, so a task holds few vectors however large a group is.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from cinetally.llm.shared import stored
 
 CELL = 2_000
 MOST_PIVOTS = 20_000
+#: About how many vectors of a cell one task compares with as many others.
+TOGETHER = 8_000
 #: Vectors compared at once with all others of a cell.
 BLOCK = 256
 
@@ -42,6 +45,40 @@ def spanning(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
             return label
 
 
+def far_apart(vectors: list, least: float) -> list:
+    """The vectors without those that are near copies of an earlier one, so that a tight group has few pivots."""
+    scaled = unit(pa.array(vectors), len(vectors))
+    kept: list[int] = []
+    near = np.zeros(len(vectors), bool)
+    for n in range(len(vectors)):
+        if not near[n]:
+            kept.append(n)
+            near |= scaled @ scaled[n] >= least
+    return [vectors[n] for n in kept]
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """The members of each cell, dealt to blocks (part, turn) that hold about `TOGETHER` vectors to compare with.
+
+    In a block, the vectors marked `asks` are compared with those marked `there`. Each vector whose home
+    the cell is meets each vector of the cell in one block.
+    """
+    cells = ["label", "size", "cell"]
+    sizes = members.groupBy(*cells).agg(
+        F.ceil(F.count("*") / TOGETHER).alias("parts"), F.greatest(F.lit(1), F.ceil(F.count_if("home") / TOGETHER)).alias("turns")
+    )
+    part, turn = F.pmod(F.xxhash64("node"), "parts"), F.pmod(F.xxhash64("node", F.lit(1)), "turns")
+    dealt = members.join(F.broadcast(sizes), cells).withColumns({"_part": part, "_turn": turn})
+    there = F.transform(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1), lambda n: F.struct(F.col("_part").alias("part"), n.alias("turn")))
+    asks = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda n: F.struct(n.alias("part"), F.col("_turn").alias("turn")))
+    dealt = dealt.withColumn("block", F.explode(F.when(F.col("home"), F.array_union(there, asks)).otherwise(there)))
+    return dealt.select(
+        *cells, "block.part", "block.turn", "node", "copies", "vector",
+        (F.col("home") & (F.col("block.turn") == F.col("_turn"))).alias("asks"),
+        (F.col("block.part") == F.col("_part")).alias("there"),
+    )
+
+
 def with_cells(nodes: DataFrame, least: float) -> DataFrame:
     """The nodes with each cell they belong to; `home` marks the one whose pivot is nearest."""
     count = nodes.count()
@@ -50,6 +87,7 @@ def with_cells(nodes: DataFrame, least: float) -> DataFrame:
     pivots: dict[tuple, list] = {}
     for row in drawn.to_pylist():
         pivots.setdefault((row["label"], row["size"]), []).append(row["vector"])
+    pivots = {key: far_apart(own, least) for key, own in pivots.items()}
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
     reach = np.sqrt(2 - 2 * least) + 1e-9
 
@@ -86,24 +124,24 @@ def vector_links(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     nodes = equal.select(F.monotonically_increasing_id().alias("node"), "copies", "label", F.size("vector").cast("long").alias("size"), "vector")
     nodes = stored(nodes)
     members = stored(with_cells(nodes, least))
-    cells = ["label", "size", "cell"]
 
-    def find(cell: pa.Table) -> pa.Table:
-        own, ids, copies = unit(cell["vector"], len(cell)), np.asarray(cell["node"]), np.asarray(cell["copies"])
-        home = np.flatnonzero(np.asarray(cell["home"]))
+    def find(block: pa.Table) -> pa.Table:
+        own, ids, copies = unit(block["vector"], len(block)), np.asarray(block["node"]), np.asarray(block["copies"])
+        asks, there = np.flatnonzero(np.asarray(block["asks"])), np.flatnonzero(np.asarray(block["there"]))
+        others = own[there]
         links = np.zeros(len(ids), np.int64)
         label = np.arange(len(ids))
-        for start in range(0, len(home), BLOCK):
-            asked = home[start : start + BLOCK]
-            near = own[asked] @ own.T >= least
-            near[np.arange(len(asked)), asked] = False
-            links[asked] = near @ copies
+        for start in range(0, len(asks), BLOCK):
+            asked = asks[start : start + BLOCK]
+            near = (own[asked] @ others.T >= least) & (asked[:, None] != there)
+            links[asked] = near @ copies[there]
             one, other = np.nonzero(near)
             if len(one):
-                label = np.minimum(label, spanning(len(ids), np.append(asked[one], np.arange(len(ids))), np.append(other, label)))
+                label = np.minimum(label, spanning(len(ids), np.append(asked[one], np.arange(len(ids))), np.append(there[other], label)))
         return pa.table({"node": ids, "links": links, "root": ids[label]})
 
-    found = stored(members.groupBy(*cells).applyInArrow(find, "node long, links long, root long"))
+    blocks = in_blocks(members).groupBy("label", "size", "cell", "part", "turn")
+    found = stored(blocks.applyInArrow(find, "node long, links long, root long"))
     groups = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counted = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = nodes.join(counted, "node").join(groups, "node", "left")

@@ -125,6 +125,17 @@ def test_links_between_tight_groups(spark):
     assert got.n_links.tolist() == want.tolist() and set(got.component_id) == {0}
 
 
+def test_a_large_tight_group_is_compared_in_small_blocks(spark, monkeypatch):
+    vectors, want = tight_groups(spark, 300)
+    monkeypatch.setattr(vector_links, "TOGETHER", 100)
+    sizes = []
+    dealt = vector_links.in_blocks
+    monkeypatch.setattr(vector_links, "in_blocks", lambda members: sizes.append(dealt(members)) or sizes[0])
+    got = vector_links.vector_links(vectors).toPandas().sort_values("vec_id")
+    assert got.n_links.tolist() == want.tolist() and set(got.component_id) == {0}
+    assert max(r["count"] for r in sizes[0].groupBy("label", "size", "cell", "part", "turn").count().collect()) < 300
+
+
 def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(100, 100)], "a long, b long")
     assert {tuple(r) for r in components(chain).collect()} == {(n, 0) for n in range(41)} | {(100, 100)}
