@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.llm import fingerprints, lexicon, minhash, packing, quality, token_files, toxicity, vector_links, wrappers
+from cinetally.llm import fingerprints, lexicon, minhash, neighbours, packing, quality, token_files, toxicity, vector_links, wrappers
 from cinetally.llm.shared import held_out, shared_folder, table
 
 
@@ -88,3 +88,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and connected groups among the embeddings of equal labels with a cosine of 0.98 or more."""
     return vector_links.vector_links(table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, by cosine."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
