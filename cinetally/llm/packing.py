@@ -42,7 +42,8 @@ class Packer:
         n = len(piece.ids)
         now, then = self.counts[: self.size - n + 1], self.counts[n:]
         cost = 2 * (then - now)
-        cost[0] += 1
+        # Against this common part, a new sequence leaves no level and a completed one enters none.
+        cost[0] -= 1
         cost[-1] -= 2 * then[-1] + 1
         cost[1:][now[1:] == 0] = np.iinfo(np.int64).max
         level = int(np.argmin(cost))
@@ -86,17 +87,18 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int, size: int = 1024) ->
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
-        words, packer = encoder(tokenizer_json), Packer(size)
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.append(np.frombuffer(words.encode(text.as_py()), words.kind), end_id).astype("<u4")
-                whole = len(ids) - len(ids) % size
-                for start in range(0, whole, size):
-                    yield [Piece(doc_id, start, len(ids), ids[start : start + size])]
-                if whole < len(ids):
-                    full = packer.add(Piece(doc_id, whole, len(ids), ids[whole:].copy()))
-                    if full:
-                        yield full
+        packer = Packer(size)
+        with encoder(tokenizer_json) as words:
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                    ids = np.append(np.frombuffer(words.encode(text.as_py()), words.kind), end_id).astype("<u4")
+                    whole = len(ids) - len(ids) % size
+                    for start in range(0, whole, size):
+                        yield [Piece(doc_id, start, len(ids), ids[start : start + size])]
+                    if whole < len(ids):
+                        full = packer.add(Piece(doc_id, whole, len(ids), ids[whole:].copy()))
+                        if full:
+                            yield full
         yield from packer.rest()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """Text quality: logistic regression over hashed word n-grams.
 
 Each word counts twice, as itself and by its shape ("Hello!!" has the shape "Xx!"), so that
-rare words still say something. Features are the words and the runs of one to three shapes,
+rare words still say something. Features are the runs of one to three words and of one to three shapes,
 plus marks for words repeated within three places, hashed into a fixed number of buckets;
 a feature's value is its share of the text's words. Weights are learned online with
 follow-the-regularised-leader updates, and a score is one sparse dot product.
@@ -66,12 +66,14 @@ def features(codes: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np
     def back(values: np.ndarray, n: int) -> np.ndarray:
         return np.concatenate([np.zeros(n, values.dtype), values[:-n]])[: len(values)]
 
-    kind = [np.full(len(codes), n, np.uint64) for n in range(1, 5)]
+    kind = [np.full(len(codes), n, np.uint64) for n in range(1, 7)]
     found = [
         (_mix(kind[0], word), place >= 0),
         (_mix(kind[1], shaped), place >= 0),
         (_mix(kind[2], back(shaped, 1), shaped), place >= 1),
         (_mix(kind[3], back(shaped, 2), back(shaped, 1), shaped), place >= 2),
+        (_mix(kind[4], back(word, 1), word), place >= 1),
+        (_mix(kind[5], back(word, 2), back(word, 1), word), place >= 2),
     ]
     for n in (1, 2, 3):
         found.append((np.full(len(codes), n, np.int64), (place >= n) & (back(word, n) == word)))

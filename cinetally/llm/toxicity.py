@@ -13,7 +13,6 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -59,18 +58,18 @@ def entries(word: str) -> list[str]:
 def learn_lexicon(texts: Iterator[tuple[str, float]], size: int = 2_000) -> dict[str, float]:
     """Entries that mark abusive texts, with their log odds. Abusive texts must come first.
 
-    A text whose least word hashes were seen before counts as a copy and isn't counted again.
+    A text with the same words as an earlier one counts as a copy and isn't counted again.
     """
     bad: Counter[str] = Counter()
     good: Counter[str] = Counter()
-    sketches: set[tuple[int, ...]] = set()
+    seen: set[tuple[int, float]] = set()
     n_bad = n_good = 0
     for text, label in texts:
         words = {plain(word)[0] for word in text.split()} - {""}
-        sketch = tuple(sorted(crc32(word.encode()) for word in words)[:2])
-        if (sketch, label) in sketches:
+        copy = (hash(frozenset(words)), label)
+        if copy in seen:
             continue
-        sketches.add((sketch, label))
+        seen.add(copy)
         own = {entry for word in words for entry in entries(word)}
         if label:
             bad.update(own)
@@ -150,7 +149,8 @@ def with_features(docs: DataFrame, lexicon: dict[str, float], column: str) -> Da
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> ToxicityModel:
     """Fit on at most `sample_rows` labelled documents.
 
-    If a part of them lacks abusive or clean texts, the model has no trees and scores 0.
+    If the trees' part of them lacks abusive or clean texts, the model has no trees and scores 0; if the
+    calibration's part does, the trees' own probabilities count.
     """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,10 +164,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> Toxi
     lexicon = {r.entry: r.odds for r in first.mapInArrow(learn, "entry string, odds double").collect()}
     rows = stored(with_features(sample.where("part >= 4"), lexicon, "features").drop("text").coalesce(2))
     trees, rest = rows.where("part < 7"), rows.where("part = 7")
-    if trees.select("label").distinct().count() < 2 or rest.isEmpty():
+    if trees.select("label").distinct().count() < 2:
         return ToxicityModel(lexicon, None, None)
     model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=1, cacheNodeIds=False).fit(trees.cache())
     trees.unpersist()
+    if rest.select("label").distinct().count() < 2:
+        return ToxicityModel(lexicon, model, None)
     guessed = model.transform(rest).select("label", vector_to_array("probability")[1].alias("raw"))
     return ToxicityModel(lexicon, model, IsotonicRegression(featuresCol="raw").fit(guessed))
 
@@ -178,12 +180,14 @@ def score(docs: DataFrame, model: ToxicityModel, column: str = "toxicity_score")
     Null texts count as empty. A column of the same name is replaced; other columns,
     repeated rows and null ids stay as they are.
     """
-    if model.trees is None or model.calibration is None:
+    if model.trees is None:
         return docs.withColumn(column, F.lit(0.0))
     names = {name: f"_toxicity_{name}" for name in ("features", "margin", "chance", "guess", "raw", "calibrated")}
     trees = model.trees.copy().setFeaturesCol(names["features"]).setPredictionCol(names["guess"])
     trees = trees.setRawPredictionCol(names["margin"]).setProbabilityCol(names["chance"])
     guessed = trees.transform(with_features(docs, model.lexicon, names["features"]))
     guessed = guessed.withColumn(names["raw"], vector_to_array(names["chance"])[1])
+    if model.calibration is None:
+        return guessed.withColumn(column, F.col(names["raw"])).drop(*names.values())
     calibrate = model.calibration.copy().setFeaturesCol(names["raw"]).setPredictionCol(names["calibrated"])
     return calibrate.transform(guessed).withColumn(column, F.col(names["calibrated"])).drop(*names.values())
