@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cinetally.session import ensure_checkpoint_dir
 
 #: Characters handled at once inside a task, so that long texts don't add up.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,7 +70,7 @@ def text_slices(texts: list[str | None]) -> Iterator[list[str]]:
 class WordCodes(dict):
     """Remembers a number for each distinct word; forgets all when it holds too many."""
 
-    def __init__(self, code: Callable[[str], int], most: int = 1_000_000) -> None:
+    def __init__(self, code: Callable[[str], int], most: int = 300_000) -> None:
         self.code = code
         self.most = most
 

@@ -43,17 +43,17 @@ def write(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int | None
     filesystem.create_dir(path)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer_json)
-        end = b"" if end_id is None else np.array([end_id], words.kind).tobytes()
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}"
         filesystem, path = FileSystem.from_uri(folder)
-        width = np.dtype(words.kind).itemsize
         size = rows = 0
         with (
+            encoder(tokenizer_json) as words,
             filesystem.open_output_stream(f"{path}/{name}.ids") as ids,
             filesystem.open_output_stream(f"{path}/{name}.idx") as index,
         ):
+            width = np.dtype(words.kind).itemsize
+            end = b"" if end_id is None else np.array([end_id], words.kind).tobytes()
             for batch in batches:
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                     size += ids.write(words.encode(text.as_py()) + end) // width

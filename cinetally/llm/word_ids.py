@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from array import array
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -12,6 +14,8 @@ from tokenizers import Tokenizer
 #: The character that the byte-level alphabet writes for each byte: printable ones stand for
 #: themselves, all others for the characters from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: Marks that often end a word. The split pattern keeps a run of them together, apart from the letters before.
+MARKS = ".,;:!?*#&%"
 ALPHABET = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
 
 
@@ -23,6 +27,19 @@ class _Uneven(Exception):
     """A run of white space that can't be cut at single spaces."""
 
 
+class Pieces(dict):
+    """Ids of runs of marks; a corpus has few distinct ones."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > 10_000:
+            self.clear()
+        value = self[piece] = self.encode(piece)
+        return value
+
+
 class WordIds(dict):
     """Ids of words as packed unsigned integers, as they stand after `before` in a text.
 
@@ -30,26 +47,32 @@ class WordIds(dict):
     anything across that place, so a word's ids don't depend on its neighbours.
     """
 
-    def __init__(self, tokenizer: Tokenizer, before: str, kind: str, special: list[str], most: int = 1_500_000):
+    def __init__(self, tokenizer: Tokenizer, before: str, kind: str, special: list[str], most: int = 500_000, bare: WordIds | None = None):
         self.tokenizer, self.before, self.kind, self.special, self.most = tokenizer, before, kind, special, most
+        self.bare = self if bare is None else bare
         self.model = tokenizer.model
+        self.marks = Pieces(self.model_ids)
 
     def __missing__(self, word: str) -> bytes:
         if word.isalpha():
-            ids = array(self.kind, [token.id for token in self.model.tokenize(in_alphabet(self.before + word))])
-        elif word[:-1].isalpha() and word[-1] in ".,;:!?":
-            return self[word[:-1]] + self.end(word[-1])
+            value = self.model_ids(self.before + word)
+        elif (core := word.rstrip(MARKS)).isalpha():
+            value = self[core] + self.marks[word[len(core) :]]
         elif not word or word[0].isspace() or word[-1].isspace() or any(s in word for s in self.special):
             raise _Uneven
+        elif "\n" in word:
+            line, _, rest = word.partition("\n")
+            return self[line] + self.marks["\n"] + self.bare[rest]
         else:
-            ids = array(self.kind, self.tokenizer.encode(self.before + word, add_special_tokens=False).ids)
+            value = array(self.kind, self.tokenizer.encode(self.before + word, add_special_tokens=False).ids).tobytes()
         if len(self) >= self.most:
             self.clear()
-        value = self[word] = ids.tobytes()
+        self[word] = value
         return value
 
-    def end(self, mark: str) -> bytes:
-        return array(self.kind, [token.id for token in self.model.tokenize(mark)]).tobytes()
+    def model_ids(self, piece: str) -> bytes:
+        """Ids of a piece that the split pattern keeps whole."""
+        return array(self.kind, [token.id for token in self.model.tokenize(in_alphabet(piece))]).tobytes()
 
 
 class TextEncoder:
@@ -66,8 +89,8 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.kind = kind_for(self.tokenizer.get_vocab_size())
         special = [token["content"] for token in described["added_tokens"]]
-        self.first = WordIds(self.tokenizer, "", self.kind, special, 200_000)
-        self.later = WordIds(self.tokenizer, " ", self.kind, special)
+        self.first = WordIds(self.tokenizer, "", self.kind, special, 50_000)
+        self.later = WordIds(self.tokenizer, " ", self.kind, special, bare=self.first)
 
     def encode(self, text: str | None) -> bytes:
         """The packed ids of a text; null counts as empty."""
@@ -88,6 +111,16 @@ def kind_for(vocabulary: int) -> str:
 
 
 @lru_cache(maxsize=1)
-def encoder(tokenizer_json: str) -> TextEncoder:
-    """The encoder of this Python process, kept from task to task with its words."""
+def loaded(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(tokenizer_json)
+
+
+@contextmanager
+def encoder(tokenizer_json: str) -> Iterator[TextEncoder]:
+    """The encoder of this Python process, for one task: it forgets the task's words at the end."""
+    words = loaded(tokenizer_json)
+    try:
+        yield words
+    finally:
+        words.first.clear()
+        words.later.clear()
