@@ -6,10 +6,10 @@ the text's signature, and every register keeps its earliest arrival. A shingle s
 as its next arrival comes too late for all registers. Two texts agree in a register with the
 probability Jaccard similarity of their weighted sets.
 
-Texts that agree in all registers of a band become candidates. Every round draws a few centres
-for each band's bucket, some at random and some among the texts that share most with others, as
-edited copies are often closer to their original than to each other. A text is compared with those that it shares most bands with, if they
-aren't in its class yet, so a large group costs a few comparisons a text and round.
+Texts that agree in all registers of a band become candidates. Every round draws one centre
+for each band's bucket that still holds several classes, mostly among the texts that share most with others, as
+edited copies are often closer to their original than to each other. A text is compared with the few centres that it
+shares most bands with, if they aren't in its class yet, so a tight group joins after one comparison a text.
 Once rounds find little, a join on rare shingles meets all alike texts that still share a bucket
 but no class. Candidates are verified by the exact share of common shingles.
 """
@@ -31,11 +31,9 @@ from cinetally.llm.shared import WordCodes, stored, text_slices
 BANDS = 25
 ROWS = 5
 REGISTERS = BANDS * ROWS
-#: Centres drawn for each bucket in the first round: how strongly each draw favours texts with many candidates.
-CENTRES = (0, 0, 4, 8, 16, 16, 32, 32)
-#: How many of the centres a text is compared with in the first round. Later rounds draw and compare more.
-COMPARED = 8
-#: Rounds end when one joins fewer than one in so many texts; the join on rare shingles finds the rest.
+#: How strongly the draws of the rounds favour texts with many candidates; used in turn.
+FAVOURS = (16, 0, 32, 4)
+#: Rounds end when one joins fewer than one in so many candidates; the join on rare shingles finds the rest.
 FEW = 1_000
 #: Texts with the same shingle that one block compares with all others that have it.
 TOGETHER = 2_000
@@ -172,7 +170,7 @@ def without_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 def linked(buckets: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Components (node, component) of the nodes that share buckets and are alike enough.
 
-    Every round draws other centres for each bucket and compares each text with the few of them
+    Every round draws another centre for each bucket and compares each text with the few of them
     that it shares most buckets with. Only centres of other classes count, so work
     shrinks as classes grow. A link found joins the classes of its two texts, so each round
     handles its own links only. When a round has brought few new links, all pairs left
@@ -184,17 +182,11 @@ def linked(buckets: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     found = few + 1
     while found > few:
         turn += 1
-        drawn = [F.min(F.struct(draw(1000 * turn + n, favour), "node", "component")) for n, favour in enumerate(CENTRES * turn)]
-        split = known.groupBy("band").agg(
-            F.array_distinct(F.transform(F.array(*drawn), lambda one: F.struct(one["node"].alias("centre"), one["component"].alias("other")))).alias("centres"),
-            F.min("component").alias("lowest"),
-            F.max("component").alias("highest"),
-        )
-        split = split.where("lowest <> highest").select(F.col("band").alias("_band"), "centres")
-        foreign = F.exists("centres", lambda one: one["other"] != F.col("component"))
-        others = F.filter("centres", lambda one: one["other"] != F.col("component"))
-        met = known.join(split, (F.col("band") == F.col("_band")) & foreign).select("node", "component", F.explode(others).alias("to"))
-        pairs = stored(nearest(met.select("node", "component", "to.*"), COMPARED * turn))
+        drawn = F.min(F.struct(draw(turn, FAVOURS[turn % len(FAVOURS) - 1]), "node", "component")).alias("drawn")
+        split = known.groupBy("band").agg(drawn, F.min("component").alias("lowest"), F.max("component").alias("highest"))
+        split = split.where("lowest <> highest").select(F.col("band").alias("_band"), F.col("drawn.node").alias("centre"), F.col("drawn.component").alias("other"))
+        met = known.join(split, (F.col("band") == F.col("_band")) & (F.col("component") != F.col("other")))
+        pairs = stored(nearest(met.select("node", "component", "centre", "other"), turn))
         new = stored(alike(pairs, sets, least))
         found = new.count()
         if found:
