@@ -1,9 +1,12 @@
 """Run one job from the command line and save its result as Parquet.
 
     python -m cinetally top_rated /data/tables /data/out/top_rated [--master local[8]]
+    python -m cinetally top_rated /data/files /data/out/rows --text-files --report /data/out/top_rated
 
 The job name is any function of ``cinetally.plans`` modules taking (spark, folder);
-``--list`` prints them.
+``--list`` prints them. With ``--text-files`` the folder holds plain text files below
+``movie_lines``, ``rating_lines`` and ``text_lines``. ``--report`` names the folder for
+what a job writes besides its rows: a text report or a table.
 """
 
 from __future__ import annotations
@@ -11,10 +14,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from cinetally.plans import activity, core, loads, movies, pairs, recommend, sampling, text, titles
+from cinetally.plans import activity, core, deliveries, loads, movies, pairs, recommend, sampling, text, titles
 from cinetally.session import build_session
+from cinetally.sources.tables import TextFolder
 
-MODULES = [core, movies, activity, loads, text, titles, sampling, recommend, pairs]
+MODULES = [core, movies, activity, deliveries, loads, text, titles, sampling, recommend, pairs]
 
 
 def jobs() -> dict:
@@ -35,6 +39,8 @@ def main(argv=None) -> None:
     parser.add_argument("output", nargs="?", help="Parquet folder for the result (must not exist)")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
+    parser.add_argument("--text-files", action="store_true", help="read text files, not Parquet tables")
+    parser.add_argument("--report", metavar="DIR", help="new folder for the job's report or table")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     table = jobs()
@@ -43,8 +49,15 @@ def main(argv=None) -> None:
         return
     if args.job not in table or not args.folder or not args.output:
         parser.error("give a known job, an input folder and an output folder")
+    options = {}
+    if args.report:
+        outputs = {"out_dir", "table_dir"} & set(inspect.signature(table[args.job]).parameters)
+        if not outputs:
+            parser.error(f"{args.job} writes nothing besides its rows")
+        options[outputs.pop()] = args.report
     spark = build_session(args.master, args.shuffle_partitions)
-    table[args.job](spark, args.folder).write.mode("errorifexists").parquet(args.output)
+    folder = TextFolder(args.folder) if args.text_files else args.folder
+    table[args.job](spark, folder, **options).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -11,7 +11,7 @@ WHITESPACE_CLASS = " \\t\\n\\r\\f"
 _TOKEN = f"[^{WHITESPACE_CLASS}]+"
 
 # A plain decimal number with an optional sign, fraction and exponent.
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Greatest epoch second that a timestamp can hold (64-bit microseconds).
 _MAX_EPOCH_SECONDS = 9223372036854
@@ -34,7 +34,7 @@ def decimal_number(text: Column) -> Column:
 
 
 def only_digits(text: Column) -> Column:
-    return F.coalesce(text.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def unix_seconds(text: Column) -> Column:

@@ -68,6 +68,36 @@ def ranks_within(rows: DataFrame, group: str, value: str, name: str = "rank",
                       "group_size")
 
 
+def sums_before(rows: DataFrame, group: str, order: str, value: str, n_name: str,
+                sum_name: str, partitions: int | None = None) -> DataFrame:
+    """Add the number and the sum of ``value`` over the group's rows with a strictly smaller ``order``.
+
+    ``order`` is a whole number; equal ones don't count for each other. Rows are
+    range-partitioned on (group, order), so a hot group is cut into stretches: sums run
+    inside each stretch, and the totals of the group's earlier stretches are added. The
+    sum is null if no row comes before.
+    """
+    spark = rows.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = checkpointed(rows.repartitionByRange(n, group, order)
+                          .withColumn("__part", F.spark_partition_id()))
+    stretches = ranged.groupBy(group, "__part").agg(F.count(value).alias("__n"),
+                                                    F.sum(value).alias("__sum"))
+    earlier = Window.partitionBy(group).orderBy("__part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = stretches.select(group, "__part", F.sum("__n").over(earlier).alias("__n0"),
+                               F.sum("__sum").over(earlier).alias("__sum0"))
+    before = Window.partitionBy(group, "__part").orderBy(order).rangeBetween(
+        Window.unboundedPreceding, -1)
+    local = ranged.withColumns({"__n1": F.count(value).over(before),
+                                "__sum1": F.sum(value).over(before)})
+    zero = F.lit(0)
+    count = F.coalesce("__n0", zero) + F.coalesce("__n1", zero)
+    total = F.coalesce("__sum0", zero) + F.coalesce("__sum1", zero)
+    return local.join(carried, [group, "__part"]).select(
+        *rows.columns, count.alias(n_name), F.when(count > 0, total).alias(sum_name))
+
+
 def max_before(rows: DataFrame, order: str, value: str, name: str,
                partitions: int | None = None) -> DataFrame:
     """Add ``name`` = greatest ``value`` over rows whose ``order`` key sorts earlier.

@@ -9,7 +9,7 @@ from cinetally.functions.calendar import utc_day, utc_month, utc_week_start, utc
 from cinetally.functions.text import genre_list
 from cinetally.operators.keyed import attach_titles
 from cinetally.operators.movies import movie_genres, rated
-from cinetally.operators.ranking import top_per_group
+from cinetally.operators.ranking import sums_before, top_per_group
 from cinetally.operators.sessions import sessionize
 from cinetally.plans import inputs
 
@@ -185,3 +185,18 @@ def next_rated_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     return top.join(leaving, "movie_id").select(
         "movie_id", F.col("rank").cast("int"), "next_movie_id", "n_users",
         (F.col("n_users") / F.col("n_leaving")).alias("share"))
+
+
+def ratings_versus_prior_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct rating beside the number and mean of earlier ones of its movie and of its user.
+
+    Only event time decides what is earlier; ratings of the same moment don't count for each other.
+    """
+    events = inputs.ratings(spark, folder).select("user_id", "movie_id", "rating", "ts")
+    events = events.dropna().distinct().withColumn("at", F.unix_micros("ts"))
+    for key in ("movie", "user"):
+        events = sums_before(events, f"{key}_id", "at", "rating", f"{key}_n_before", f"{key}_sum")
+    means = {f"{key}_mean_before": F.col(f"{key}_sum") / F.col(f"{key}_n_before") for key in ("movie", "user")}
+    return events.withColumns(means).select(
+        "user_id", "movie_id", "rating", "ts", "movie_n_before", "movie_mean_before",
+        "user_n_before", "user_mean_before")

@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from cinetally.session import fresh_dir
 from cinetally.sources import catalog as catalog_source
 from cinetally.sources import ratings as ratings_source
 from cinetally.sources.reports import read_key_value, stage, write_report, write_table
+from cinetally.sources.tables import TextFolder, read_text_files
+
+REPORTS = ("popularity_ranking", "top_rated", "review_counts", "word_count")
 
 
 def popularity_ranking(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -32,7 +36,7 @@ def popularity_ranking(spark: SparkSession, folder: str, out_dir: str | None = N
     have no title, or are left out if ``keep_unmatched`` is off.
     """
     out = out_dir or fresh_dir(spark, "popularity_ranking")
-    per_movie = review_ops.popularity(inputs.ratings(spark, folder), inputs.catalog(spark, folder),
+    per_movie = review_ops.popularity(inputs.ratings(spark, folder, numbered=False), inputs.catalog(spark, folder),
                                       keep_unmatched)
     staged = stage(per_movie, fresh_dir(spark, "popularity_ranking-staged"))
     write_report(staged, review_ops.popularity_line(staged), review_ops.POPULARITY_ORDER,
@@ -45,7 +49,7 @@ def top_rated(spark: SparkSession, folder: str, out_dir: str | None = None,
               single_file: bool = False, keep_unmatched: bool = True) -> DataFrame:
     """Stage the filtered per-movie aggregate, write the ordered report, return the rows."""
     out = out_dir or fresh_dir(spark, "top_rated")
-    rows = review_ops.top_rated(inputs.ratings(spark, folder), inputs.catalog(spark, folder),
+    rows = review_ops.top_rated(inputs.ratings(spark, folder, numbered=False), inputs.catalog(spark, folder),
                                 count_above, rating_above, keep_unmatched)
     staged = stage(rows, fresh_dir(spark, "top_rated-staged"))
     write_report(staged, review_ops.top_rated_line(staged), review_ops.TOP_RATED_ORDER,
@@ -57,7 +61,7 @@ def review_counts(spark: SparkSession, folder: str, out_dir: str | None = None,
                   single_file: bool = False) -> DataFrame:
     """Count rating lines per raw movie id text and write ``id<TAB>count`` lines by id."""
     out = out_dir or fresh_dir(spark, "review_counts")
-    counts = stage(review_ops.plain_review_counts(inputs.rating_lines(spark, folder)),
+    counts = stage(review_ops.plain_review_counts(inputs.rating_lines(spark, folder, numbered=False)),
                    fresh_dir(spark, "review_counts-staged"))
     write_report(counts, review_ops.count_line("movie_id", "review_count"), ["movie_id"],
                  out, single_file)
@@ -68,12 +72,29 @@ def word_count(spark: SparkSession, folder: str, out_dir: str | None = None,
                single_file: bool = False) -> DataFrame:
     """Count tokens of every text line and write ``word<TAB>count`` lines by word."""
     out = out_dir or fresh_dir(spark, "word_count")
-    counts = stage(count_words(inputs.text_lines(spark, folder), "line"),
+    counts = stage(count_words(inputs.text_lines(spark, folder, numbered=False), "line"),
                    fresh_dir(spark, "word_count-staged"))
     write_report(counts, review_ops.count_line("word", "word_count"), ["word"], out, single_file)
     return counts.orderBy("word")
 
 
+def reports_from_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the four reports from folders of text files; return the lines of all, numbered in order.
+
+    ``folder`` holds the files below ``movie_lines``, ``rating_lines`` and ``text_lines``. Each report goes to a
+    folder of its own name below ``out_dir``. Ratings of movies that the catalog lacks are
+    left out of the two reports with titles.
+    """
+    files, out = TextFolder(folder), out_dir or fresh_dir(spark, "reports")
+    popularity_ranking(spark, files, os.path.join(out, "popularity_ranking"), keep_unmatched=False)
+    top_rated(spark, files, os.path.join(out, "top_rated"), keep_unmatched=False)
+    review_counts(spark, files, os.path.join(out, "review_counts"))
+    word_count(spark, files, os.path.join(out, "word_count"))
+    written = [read_text_files(spark, os.path.join(out, name), across_files=True).select(
+        F.lit(name).alias("report"), "line_no", "line") for name in REPORTS]
+    return reduce(DataFrame.unionByName, written)
+
+
 def ingest_ratings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed ratings table and the quarantine in one pass; return the ratings.
 

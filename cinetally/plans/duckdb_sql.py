@@ -173,7 +173,8 @@ FROM ratings WHERE movie_id NOT IN (SELECT movie_id FROM catalog) GROUP BY movie
 
 CONTROVERSIAL_MOVIES = BOTH + """,
 s AS (SELECT movie_id, count(*)::BIGINT AS n_ratings, avg(rating) AS mean_rating,
-             stddev_pop(rating) AS spread
+             sqrt(greatest(count(*) * sum(rating * rating) - sum(rating) * sum(rating), 0)
+                  / (count(*) * count(*))) AS spread
       FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id HAVING count(*) > 10)
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY spread DESC, movie_id)::INT AS rank, s.movie_id, c.title,
@@ -521,6 +522,36 @@ SELECT word, count(*)::BIGINT AS n_movies, list_sort(list(movie_id)) AS movie_id
   FROM catalog) GROUP BY word"""
 
 
+TOP_RATED_CHANGES = BOTH + """,
+files AS (SELECT DISTINCT path FROM rating_lines),
+after AS (
+  SELECT f.path, r.movie_id, count(*)::BIGINT AS review_count, avg(rating) AS avg_rating
+  FROM files f JOIN ratings r ON r.path <= f.path WHERE rating IS NOT NULL GROUP BY ALL),
+status AS (
+  SELECT *, review_count > 10 AND avg_rating > 4.0 AS top,
+         lag(review_count > 10 AND avg_rating > 4.0, 1, false)
+           OVER (PARTITION BY movie_id ORDER BY path) AS before FROM after)
+SELECT path, movie_id, CASE WHEN top THEN 'entered' ELSE 'left' END AS change, title,
+       review_count, avg_rating
+FROM status LEFT JOIN catalog USING (movie_id) WHERE top <> before"""
+
+GATED_RATINGS_LOAD = RATINGS_ONLY + """
+SELECT * FROM ratings WHERE path NOT IN (
+  SELECT path FROM rating_typed WHERE kind <> 'header' GROUP BY path
+  HAVING count(*) FILTER (WHERE kind = 'rejected') * 1000 > count(*))"""
+
+RATINGS_VERSUS_PRIOR_MEAN = RATINGS_ONLY + """,
+events AS (
+  SELECT DISTINCT user_id, movie_id, rating, ts, epoch_us(ts) AS moment FROM ratings
+  WHERE user_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL)
+SELECT user_id, movie_id, rating, ts,
+       count(*) OVER m AS movie_n_before, avg(rating) OVER m AS movie_mean_before,
+       count(*) OVER u AS user_n_before, avg(rating) OVER u AS user_mean_before
+FROM events
+WINDOW m AS (PARTITION BY movie_id ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       u AS (PARTITION BY user_id ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+
 def statements() -> dict:
     """Job name to SQL, for every job with a statement here."""
     names = {
@@ -547,6 +578,8 @@ def statements() -> dict:
         "repeat_raters": REPEAT_RATERS, "latest_rating_upsert": LATEST_RATING_UPSERT,
         "mean_centered_ratings": MEAN_CENTERED_RATINGS, "user_rating_bias": USER_RATING_BIAS,
         "dedupe_rating_lines": DEDUPE_RATING_LINES,
+        "top_rated_changes": TOP_RATED_CHANGES, "gated_ratings_load": GATED_RATINGS_LOAD,
+        "ratings_versus_prior_mean": RATINGS_VERSUS_PRIOR_MEAN,
         "leave_last_out_split": LEAVE_LAST_OUT_SPLIT,
         "approx_rating_quantiles": RATING_QUANTILES,
         "frequent_movie_pairs": FREQUENT_MOVIE_PAIRS, "movie_similarity": MOVIE_SIMILARITY,

@@ -15,25 +15,25 @@ from cinetally.sources.tables import (
 )
 
 
-def rating_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_line_table(spark, folder, RATING_LINES)
+def rating_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
+    return read_line_table(spark, folder, RATING_LINES, numbered)
 
 
-def movie_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_line_table(spark, folder, MOVIE_LINES)
+def movie_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
+    return read_line_table(spark, folder, MOVIE_LINES, numbered)
 
 
-def text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_line_table(spark, folder, TEXT_LINES)
+def text_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
+    return read_line_table(spark, folder, TEXT_LINES, numbered)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
-def ratings(spark: SparkSession, folder: str) -> DataFrame:
+def ratings(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
     """Valid rating rows (path, line_no, user_id, movie_id, rating, ts)."""
-    return ratings_source.valid_ratings(rating_lines(spark, folder))
+    return ratings_source.valid_ratings(rating_lines(spark, folder, numbered))
 
 
 def accepted_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,4 +43,4 @@ def accepted_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One row per movie id (movie_id, title, genres)."""
-    return catalog_source.catalog(movie_lines(spark, folder))
+    return catalog_source.catalog(movie_lines(spark, folder, numbered=False))

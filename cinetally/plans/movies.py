@@ -121,9 +121,13 @@ def controversial_movies(spark: SparkSession, folder: str, k: int = 50,
                          count_above: int = 10) -> DataFrame:
     """The k movies with the widest rating spread among those with enough ratings."""
     rated = movie_ops.rated(inputs.ratings(spark, folder))
+    # Sums of half steps are exact, so movies that disagree equally get equal spreads.
+    n, total, squares = F.col("n_ratings"), F.sum("rating"), F.sum(F.col("rating") * F.col("rating"))
     stats = rated.groupBy("movie_id").agg(
         F.count("rating").alias("n_ratings"), F.avg("rating").alias("mean_rating"),
-        F.stddev_pop("rating").alias("spread")).where(F.col("n_ratings") > count_above)
+        total.alias("total"), squares.alias("squares")).where(n > count_above)
+    above = F.greatest(n * F.col("squares") - F.col("total") * F.col("total"), F.lit(0.0))
+    stats = stats.withColumn("spread", F.sqrt(above / (n * n)))
     ranked = top_k(stats, [F.col("spread").desc(), "movie_id"], k)
     return attach_titles(ranked, inputs.catalog(spark, folder)).select(
         F.col("rank").cast("int"), "movie_id", "title", "n_ratings", "mean_rating", "spread")

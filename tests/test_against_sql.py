@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from cinetally.plans import activity, core, loads, movies, pairs, recommend, sampling, text, titles
+from cinetally.plans import activity, core, deliveries, loads, movies, pairs, recommend, sampling, text, titles
 from cinetally.plans.duckdb_sql import DISTINCT_RATERS, DISTINCT_TOKENS, statements
 from tests.compare import assert_same, duckdb_rows
 
-MODULES = [core, movies, activity, loads, text, sampling, titles, recommend, pairs]
+MODULES = [core, movies, activity, deliveries, loads, text, sampling, titles, recommend, pairs]
 
 
 def job(name):
