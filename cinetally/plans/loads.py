@@ -38,7 +38,8 @@ def latest_rating_upsert(spark: SparkSession, folder: str, table_dir: str | None
     def parse(chosen):
         return _upsertable(ratings_source.valid_ratings(chosen))
 
-    while loads.merge_run(spark, table, lines, parse, upserts.merge_latest, files_per_run):
+    while loads.merge_run(spark, table, lines, parse, upserts.merge_latest,
+                          upserts.LATEST_KEYS, files_per_run):
         pass
     state = loads.current_state(spark, table)
     return state.select("user_id", "movie_id", "rating", "ts", "n_versions")
@@ -87,7 +88,7 @@ def catalog_upsert(spark: SparkSession, folder: str, table_dir: str | None = Non
         parsed = catalog_source.parse_movie_lines(chosen)
         return parsed.rows, {"rejected": parsed.rejected}
 
-    while loads.merge_run(spark, table, lines, parse, upserts.merge_catalog, files_per_run):
+    while loads.merge_run(spark, table, lines, parse, upserts.merge_catalog, ["movie_id"], files_per_run):
         pass
     return loads.current_state(spark, table)
 
@@ -106,7 +107,7 @@ def catalog_history(spark: SparkSession, folder: str, table_dir: str | None = No
         parsed = catalog_source.parse_movie_lines(chosen)
         return parsed.rows, {"rejected": parsed.rejected}
 
-    while loads.merge_run(spark, table, lines, parse, upserts.merge_history, files_per_run):
+    while loads.merge_run(spark, table, lines, parse, upserts.merge_history, ["movie_id"], files_per_run):
         pass
     return loads.current_state(spark, table).select(*upserts.HISTORY_COLUMNS)
 

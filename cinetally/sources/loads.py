@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinetally.sources.reports import stage
+
 LOG_SCHEMA = T.StructType([T.StructField("batch", T.StringType()),
                            T.StructField("path", T.StringType())])
 
@@ -89,26 +91,38 @@ def new_batch_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def current_state(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The merged table written by the latest logged run, or None before the first."""
-    log = loaded_files(spark, table_dir)
-    latest = log.agg(F.max("batch").alias("b")).first()["b"]
-    if latest is None:
+def current_state(spark: SparkSession, table_dir: str, buckets: list | None = None) -> DataFrame | None:
+    """The merged table (or those of its ``buckets``) after the latest logged run, or None before the first."""
+    if loaded_files(spark, table_dir).isEmpty():
         return None
-    return spark.read.parquet(os.path.join(table_dir, "state", latest))
+    schema = spark.read.parquet(os.path.join(table_dir, "schema")).schema
+    newest = _newest_buckets(spark, table_dir)
+    # At most one folder for each bucket.
+    folders = [os.path.join(table_dir, "state", batch, f"bucket={bucket}") for bucket, batch in newest.items()
+               if buckets is None or bucket in buckets]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _newest_buckets(spark: SparkSession, table_dir: str) -> dict:
+    """The latest logged run that wrote each bucket."""
+    written = spark.read.schema("batch string, bucket int").parquet(os.path.join(table_dir, "buckets"))
+    logged = loaded_files(spark, table_dir).select("batch").distinct()
+    newest = written.join(logged, "batch", "left_semi").where("bucket >= 0").groupBy("bucket").agg(F.max("batch"))
+    return dict(map(tuple, newest.collect()))
 
 
 def merge_run(spark: SparkSession, table_dir: str, lines: DataFrame,
               parse: Callable[[DataFrame], DataFrame],
               merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-              max_files: int | None = None) -> bool:
+              key: list, max_files: int | None = None, buckets: int = 64) -> bool:
     """Merge the not yet applied files of ``lines`` into a keyed table, as one run.
 
     ``parse`` returns the rows to merge, or ``(rows, {name: side_output})``; side
     outputs (such as rejected lines) go to ``<name>/batch=<id>/`` and count once the
-    run is logged (read them with ``read_loaded``). The new table is written as a
-    whole new state folder, then the run's files are logged; the latest logged run
-    names the current state. Returns False when no file was pending.
+    run is logged (read them with ``read_loaded``). The table is kept in buckets of its
+    ``key`` columns, whose number stays as at the first run. A run reads and rewrites only the buckets that its rows fall in;
+    then its files are logged, and the latest logged run that wrote a bucket holds its
+    current rows. Returns False when no file was pending.
     """
     files = pending_files(spark, lines, table_dir, max_files)
     if files.limit(1).count() == 0:
@@ -117,10 +131,29 @@ def merge_run(spark: SparkSession, table_dir: str, lines: DataFrame,
     side_outputs = {}
     if isinstance(parsed, tuple):
         parsed, side_outputs = parsed
-    merged = merge(current_state(spark, table_dir), parsed)
     batch = new_batch_id()
+    buckets = _bucket_count(spark, table_dir, buckets)
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+    # Staged, so that lines are parsed once for the buckets and the merge.
+    incoming = stage(parsed, os.path.join(table_dir, "incoming", batch))
+    touched = [row[0] for row in incoming.select(bucket).distinct().collect()]
+    merged = merge(current_state(spark, table_dir, touched), incoming)
+    merged.limit(0).write.mode("ignore").parquet(os.path.join(table_dir, "schema"))
+    # Rebalancing keeps the files of a bucket few without giving a large bucket to one task.
+    spread = merged.withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
+    spread.write.partitionBy("bucket").parquet(os.path.join(table_dir, "state", batch))
     for name, extra in side_outputs.items():
         extra.write.mode("overwrite").parquet(os.path.join(table_dir, name, f"batch={batch}"))
-    merged.write.mode("overwrite").parquet(os.path.join(table_dir, "state", batch))
+    # The row for bucket -n says that the table has n buckets.
+    written = spark.createDataFrame([(batch, b) for b in [-buckets, *touched]], "batch string, bucket int")
+    written.coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "buckets"))
     _log_files(spark, table_dir, batch, files)
     return True
+
+
+def _bucket_count(spark: SparkSession, table_dir: str, otherwise: int) -> int:
+    if loaded_files(spark, table_dir).isEmpty():
+        return otherwise
+    written = spark.read.schema("batch string, bucket int").parquet(os.path.join(table_dir, "buckets"))
+    logged = loaded_files(spark, table_dir).select("batch")
+    return -written.join(logged, "batch", "left_semi").agg(F.min("bucket")).first()[0]

@@ -121,3 +121,35 @@ def test_unreadable_log_stops_the_load(spark, make_tables):
         file.write(b"broken")
     with pytest.raises(Exception, match="(?i)parquet|read"):
         loads.incremental_ratings_load(spark, folder, table_dir=table).count()
+
+
+def test_small_delivery_rewrites_few_buckets(spark, make_tables, tmp_path, monkeypatch):
+    import os
+
+    from cinetally.plans import loads
+    from cinetally.sources import loads as source
+
+    first = {"m/1.csv": [f"{n},Title {n},Drama" for n in range(400)]}
+    table = str(tmp_path / "table")
+    loads.catalog_upsert(spark, make_tables({"movie_lines": first}), table_dir=table)
+    (full,) = os.listdir(os.path.join(table, "state"))
+    assert len([f for f in os.listdir(os.path.join(table, "state", full)) if f.startswith("bucket=")]) == 64
+
+    later = make_tables({"movie_lines": first | {"m/2.csv": ["7,Changed,Drama", "900,New,Drama"]}})
+    # A run that stops before its log entry leaves the table as it was.
+    log = source._log_files
+    monkeypatch.setattr(source, "_log_files", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+    try:
+        loads.catalog_upsert(spark, later, table_dir=table)
+    except OSError:
+        pass
+    assert source.current_state(spark, table).where("title = 'Changed'").isEmpty()
+    monkeypatch.setattr(source, "_log_files", log)
+
+    merged = loads.catalog_upsert(spark, later, table_dir=table)
+    newest = max(os.listdir(os.path.join(table, "state")))
+    assert len([f for f in os.listdir(os.path.join(table, "state", newest)) if f.startswith("bucket=")]) <= 2
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, loads.catalog_upsert(spark, later).collect()))
+    assert merged.count() == 401
+    rejected = make_tables({"movie_lines": {"m/1.csv": ["no title"]}})
+    assert loads.catalog_upsert(spark, rejected).count() == 0
