@@ -3,9 +3,9 @@
 A wrapper is a regular expression without unions over elements and text. The first page of a
 host is its own wrapper; every further page is aligned with it. Where the two differ, an element
 becomes optional, or repeated if it stands next to an equal one, and text becomes a slot. Each
-slot remembers how much text it has held, and on how many pages. The slots of the article are the
-main text of a page. On a page without one, they are those of the element that
-usually holds the most running text among the page's own, as pages of a host can differ in layout.
+slot remembers how much text it has held, on how many pages, and whether all of them say the same. The slots of the
+article are the main text of a page. On a page without one, they are those of the element that
+usually holds the most running text that varies from page to page, among the page's own elements, as pages of a host can differ in layout.
 
 Wrappers align with each other as pages do, so each task infers its own and they are
 joined afterwards.
@@ -16,8 +16,10 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -26,8 +28,10 @@ from pyspark.sql import functions as F
 
 from cinetally.llm.shared import text_slices
 
-#: Elements deeper than this count as part of the one around them.
+#: Deeper elements count as part of the one around them, unless they tell an article from its surroundings.
 DEPTH = 60
+#: Stands for text that isn't the same on all pages.
+VARIES = -1
 #: Partial wrappers of a host that one task joins.
 FAN = 64
 
@@ -39,7 +43,10 @@ MARKUP = re.compile(
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+
+#: Numbers to leave out of an id or role, and of a class.
+NUMBERS = (re.compile(r"[0-9]+"), re.compile(r"[0-9]{3,}"))
 
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track".split())
@@ -57,9 +64,29 @@ ARTICLE = re.compile(r"^article\b|[.\s](?:article|post|entry|story)[-_]?(?:body|
 
 
 def key_of(name: str, rest: str) -> str:
-    """An element's name with its classes, id and role, without digits."""
-    names = " ".join("".join(found) for found in ATTRIBUTE.findall(rest)) if "=" in rest else ""
-    return f"{name}.{re.sub(r'[0-9]+', '', names).lower()}" if names else name
+    """An element's name with its classes, id and role, without the numbers that differ from page to page.
+
+    Short numbers stay in classes, where they tell kinds of elements apart.
+    """
+    found = ATTRIBUTE.findall(rest) if "=" in rest else []
+    names = " ".join(NUMBERS[kind.lower() == "class"].sub("", "".join(value)) for kind, *value in found)
+    return f"{name}.{names.lower()}" if names else name
+
+
+def surrounds(key: str) -> bool:
+    """Whether an element stands around the main text."""
+    name, _, classes = key.partition(".")
+    return name in NOT_TEXT or bool(NOT_MAIN.search(classes))
+
+
+def is_article(key: str) -> bool:
+    return bool(ARTICLE.search(key.replace(".", " ", 1)))
+
+
+def has_level(key: str, path: list[str]) -> bool:
+    """Whether an element gets a level of its own: below `DEPTH`, only an article and surroundings do, once each."""
+    deep = path[DEPTH:]
+    return len(path) < DEPTH or not any(map(surrounds, deep)) and (surrounds(key) or (not deep and is_article(key)))
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -68,8 +95,19 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     Pieces of one block follow each other; an empty piece stands where a block begins or ends.
     """
     path: list[str] = []
-    names: list[str] = []
-    skipped = at = 0
+    #: Names of the open elements and whether each has a level in the path.
+    opened: list[tuple[str, bool]] = []
+    count: Counter[str] = Counter()
+    at = 0
+
+    def close(name: str) -> None:
+        last = ""
+        while last != name:
+            last, level = opened.pop()
+            count[last] -= 1
+            if level:
+                path.pop()
+
     for mark in MARKUP.finditer(page):
         if mark.start() > at:
             yield tuple(path), page[at : mark.start()]
@@ -81,27 +119,24 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if name in VOID:
             continue
         if mark["end"]:
-            if skipped and name not in names[-1:]:
-                skipped -= 1
-            elif name in names:
-                cut = len(names) - 1 - names[::-1].index(name)
-                del names[cut:], path[cut:]
+            if count[name]:
+                close(name)
             continue
-        if name in SELF_CLOSING and name in names[-1:]:
-            names.pop()
-            path.pop()
-        if len(path) < DEPTH:
-            names.append(name)
-            path.append(key_of(name, mark["rest"]))
-        else:
-            skipped += 1
+        if name in SELF_CLOSING and opened and opened[-1][0] == name:
+            close(name)
+        key = key_of(name, mark["rest"])
+        level = has_level(key, path)
+        opened.append((name, level))
+        count[name] += 1
+        if level:
+            path.append(key)
     if at < len(page):
         yield tuple(path), page[at:]
 
 
 def wrapper_of(page: str) -> list:
-    """A page as a wrapper: [key, mark, characters of text, children, pages]; mark is "", "?", "+" or "*"."""
-    root: list = ["", "", 0, [], 1]
+    """A page as a wrapper: [key, mark, characters of text, children, pages, hash of the text]; mark is "", "?", "+" or "*"."""
+    root: list = ["", "", 0, [], 1, 0]
     open_path: tuple[str, ...] = ()
     elements = [root]
     for path, text in blocks(page):
@@ -109,16 +144,18 @@ def wrapper_of(page: str) -> list:
             same = next((n for n, (a, b) in enumerate(zip(path, open_path, strict=False)) if a != b), min(len(path), len(open_path)))
             del elements[same + 1 :]
             for key in path[same:]:
-                elements.append([key, "", 0, [], 1])
+                elements.append([key, "", 0, [], 1, 0])
                 elements[-2][3].append(elements[-1])
             open_path = path
-        elements[-1][2] += len(text.strip())
+        text = text.strip()
+        elements[-1][2] += len(text)
+        elements[-1][5] = crc32(text.encode("utf-8", "replace"), elements[-1][5])
     return on_one_page(folded(root))
 
 
 def on_one_page(element: list) -> list:
     """The element with a page count of one, however often it is repeated."""
-    return [*element[:3], [on_one_page(child) for child in element[3]], 1]
+    return [*element[:3], [on_one_page(child) for child in element[3]], 1, element[5]]
 
 
 def folded(element: list) -> list:
@@ -126,11 +163,12 @@ def folded(element: list) -> list:
     children: list[list] = []
     for child in map(folded, element[3]):
         if children and children[-1][0] == child[0]:
-            children[-1] = aligned(children[-1], child)
+            said = crc32(b"%d" % child[5], children[-1][5])
+            children[-1] = [*aligned(children[-1], child)[:5], said]
             children[-1][1] = "*" if "?" in children[-1][1] or "*" in children[-1][1] else "+"
         else:
             children.append(child)
-    return [*element[:3], children, element[4]]
+    return [*element[:3], children, *element[4:]]
 
 
 def aligned(one: list, other: list) -> list:
@@ -145,37 +183,39 @@ def aligned(one: list, other: list) -> list:
             children += [[x[0], "*" if x[1] in ("+", "*") else "?", *x[2:]] for x in left[a:b] + right[c:d]]
     marks = {one[1], other[1]}
     repeated, optional = marks & {"+", "*"}, marks & {"?", "*"}
-    return [one[0], "*" if repeated and optional else "+" if repeated else "?" if optional else "", one[2] + other[2], children, one[4] + other[4]]
+    return [one[0], "*" if repeated and optional else "+" if repeated else "?" if optional else "", one[2] + other[2], children, one[4] + other[4],
+            one[5] if one[5] == other[5] else VARIES]
 
 
 def main_slots(wrapper: list) -> tuple[list[str], list[str]]:
     """The slots of articles, and all slots that can hold main text, as paths of keys joined by " > ".
 
-    The latter are in the order of the running text that their elements hold on a page that has them.
+    The latter are in the order of the running text that their elements hold on a page that has them: first
+    of text that varies from page to page, then of all text, which decides if no text varies.
     """
     articles: set[str] = set()
-    found: list[tuple[float, str]] = []
-
-    def visit(element: list, path: tuple[str, ...], inside: bool) -> int:
-        """Notes the slots of an element that aren't surroundings; returns the text that stands right in it."""
-        key, _, size, children, pages = element
-        name, _, classes = key.partition(".")
-        if name in NOT_TEXT or NOT_MAIN.search(classes) or (name == "header" and not inside):
-            return 0
-        inside = inside or bool(ARTICLE.search(key.replace(".", " ", 1) if name != "article" else "article"))
-        running = size
+    found: list[tuple[tuple[float, float], str]] = []
+
+    def visit(element: list, path: tuple[str, ...], inside: bool) -> tuple[int, int]:
+        """Notes the slots of an element that aren't surroundings; returns how much text, varying and all, stands right in it."""
+        key, _, size, children, pages, said = element
+        if surrounds(key) or (key.partition(".")[0] == "header" and not inside):
+            return 0, 0
+        inside = inside or is_article(key)
+        varying, running = size if said == VARIES else 0, size
         for child in children:
             text = visit(child, (*path, child[0]), inside)
-            running += text if child[0].partition(".")[0] in ("p", "blockquote", "pre", "ul", "ol", "li") else 0
+            if child[0].partition(".")[0] in ("p", "blockquote", "pre", "ul", "ol", "li"):
+                varying, running = varying + text[0], running + text[1]
         slot = " > ".join(path)
         if inside:
             articles.add(slot)
-        found.append((running / pages, slot))
-        return running
+        found.append(((varying / pages, running / pages), slot))
+        return varying, running
 
     visit(wrapper, (), False)
     # The outermost of equals comes last; it also has the headings.
-    ranked = sorted(reversed(found), key=lambda one: -one[0])
+    ranked = sorted(reversed(found), key=lambda one: (-one[0][0], -one[0][1]))
     return sorted(articles), list(dict.fromkeys(slot for _, slot in ranked))
 
 
