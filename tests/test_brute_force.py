@@ -145,6 +145,21 @@ def test_co_rating_sums_needs_enough_common_users(spark):
     assert got == {("a", "b"): 3}
 
 
+def test_co_rating_sums_shuffle_no_row_for_each_pair(spark):
+    from cinetally.operators.pairs import co_rating_sums
+
+    # Made-up ratings: each user rates the same twenty movies.
+    rows = [(f"u{i}", f"m{j}", 3.0) for i in range(6) for j in range(20)]
+    df = spark.createDataFrame(rows, "user_id string, movie_id string, rating double")
+    got = co_rating_sums(df, min_common=2)
+    plan = got._jdf.queryExecution().executedPlan().toString().splitlines()
+    sums = [i for i, line in enumerate(plan) if "HashAggregate(keys=[cell" in line]
+    pairs = next(i for i, line in enumerate(plan) if "Generate posexplode" in line)
+    # Pairs are summed up in the stage that forms them.
+    assert sums and sums[0] < pairs and not any("Exchange" in line for line in plan[sums[0]:pairs])
+    assert [r.n_common for r in got.collect()] == [6] * 190
+
+
 def test_ranks_within_groups_with_ties(spark):
     from cinetally.operators.ranking import ranks_within
 
