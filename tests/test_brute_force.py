@@ -2,14 +2,17 @@
 
 import math
 import os
+import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cinetally.operators import recommend as rec
 from cinetally.operators.ranking import row_numbers
 from cinetally.plans import loads, recommend, sampling
 from cinetally.plans import inputs
+from cinetally.session import checkpointed
 
 
 @pytest.fixture(scope="module")
@@ -192,3 +195,33 @@ def test_movie_clusters_cover_rated_movies(spark, folder):
     rated_ids = set(loads.upserted_ratings(spark, folder).toPandas().movie_id)
     assert set(got.movie_id) == rated_ids and got.movie_id.is_unique
     assert got.cluster.between(0, 4).all()
+
+
+def test_bias_rounds_leave_the_ratings_in_place(spark, monkeypatch):
+    ratings = [(f"u{u}", f"m{m}", 1.0 + (3 * u + 5 * m) % 9 / 2) for u in range(12) for m in range(9) if (u + m) % 4]
+    joins = []
+
+    def recorded(rows):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        joins.append(len(re.findall(r"Join Inner, .*(?:user|movie)_id", plan)))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(rec, "checkpointed", recorded)
+    monkeypatch.setattr(rec, "CELL_RATINGS", 3)
+    rows = spark.createDataFrame(ratings, "user_id string, movie_id string, rating double")
+    counted = []
+    for rounds in (1, 3):
+        joins.clear()
+        mu, movies, users = rec.biases(rows, rounds, reg=2.0)
+        counted.append(sum(joins))
+    assert counted[0] == counted[1]
+
+    bu, bi = {u: 0.0 for u, _, _ in ratings}, {}
+    for _ in range(3):
+        for own, other, at in ((bi, bu, 1), (bu, bi, 0)):
+            left = {}
+            for row in ratings:
+                left.setdefault(row[at], []).append(row[2] - mu - other[row[1 - at]])
+            own.update({key: sum(rest) / (2 + len(rest)) for key, rest in left.items()})
+    assert {r.movie_id: r.bias for r in movies.collect()} == pytest.approx(bi)
+    assert {r.user_id: r.bias for r in users.collect()} == pytest.approx(bu)
