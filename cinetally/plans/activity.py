@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinetally.functions.calendar import utc_day, utc_month, utc_week_start, utc_year
 from cinetally.functions.text import genre_list
 from cinetally.operators.keyed import attach_titles
-from cinetally.operators.movies import movie_genres, rated
+from cinetally.operators.movies import rated
 from cinetally.operators.ranking import sums_before, top_per_group
 from cinetally.operators.sessions import sessionize
 from cinetally.plans import inputs
@@ -102,19 +102,21 @@ def user_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per rater and genre: ratings, mean rating and share of the rater's catalog ratings.
 
     Ratings are first reduced to one row per (user, movie), so a bulk rater's repeats
-    and a popular movie's rows shrink before the genre join.
+    shrink before the one join with the catalog. Nothing else needs the rows by movie, so
+    adaptive execution can split a popular movie's rows. A rater's total is summed up beside the genres.
     """
     rows = rated(inputs.ratings(spark, folder)).where(F.col("user_id").isNotNull())
-    cat = inputs.catalog(spark, folder)
+    listed = inputs.catalog(spark, folder).select("movie_id", F.transform(
+        genre_list(F.col("genres")), lambda g: F.struct(g.alias("genre"), F.lit(False).alias("is_total"))).alias("groups"))
+    total = F.array(F.struct(F.lit(None).cast("string").alias("genre"), F.lit(True).alias("is_total")))
     per = rows.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"),
                                                   F.sum("rating").alias("s"))
-    per = per.join(cat.select("movie_id"), "movie_id", "left_semi")
-    totals = per.groupBy("user_id").agg(F.sum("n").alias("total"))
-    genres = per.join(movie_genres(cat), "movie_id").groupBy("user_id", "genre").agg(
-        F.sum("n").cast("long").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("mean_rating"))
-    return genres.join(totals, "user_id").select(
-        "user_id", "genre", "n_ratings", "mean_rating",
-        (F.col("n_ratings") / F.col("total")).alias("share"))
+    sums = (per.join(listed, "movie_id").select("user_id", "n", "s", F.inline(F.concat(total, "groups")))
+            .groupBy("user_id", "genre", "is_total").agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
+    of_user = F.max(F.when(F.col("is_total"), F.col("n"))).over(Window.partitionBy("user_id"))
+    return sums.withColumn("total", of_user).where(~F.col("is_total")).select(
+        "user_id", "genre", F.col("n").cast("long").alias("n_ratings"), (F.col("s") / F.col("n")).alias("mean_rating"),
+        (F.col("n") / F.col("total")).alias("share"))
 
 
 def rating_revisions(spark: SparkSession, folder: str) -> DataFrame:

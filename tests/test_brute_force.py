@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators import recommend as rec
 from cinetally.operators.ranking import row_numbers
-from cinetally.plans import loads, recommend, sampling
+from cinetally.plans import activity, loads, recommend, sampling
 from cinetally.plans import inputs
 from cinetally.session import checkpointed
 
@@ -225,3 +225,9 @@ def test_bias_rounds_leave_the_ratings_in_place(spark, monkeypatch):
             own.update({key: sum(rest) / (2 + len(rest)) for key, rest in left.items()})
     assert {r.movie_id: r.bias for r in movies.collect()} == pytest.approx(bi)
     assert {r.user_id: r.bias for r in users.collect()} == pytest.approx(bu)
+
+
+def test_genre_profile_joins_ratings_once(spark, folder):
+    # A join whose rows are needed by movie once more cannot split a popular movie's rows.
+    plan = activity.user_genre_profile(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bJoin (?:Inner|LeftSemi)", plan)) == 1
