user_sessions: shuffle each rating once

Symptom: Cutting ratings into sessions moved about 20 times the size of the rating table through shuffles.
Evidence: The ratings were read and parsed four times, and joined back to their sessions row by row. On 0.04 GB that wrote and read 804 MB of shuffles, in 2484 CPU seconds a GB.
Fix: Ratings are shuffled once, by user and day. Sessions inside a day are counted there; only days with a rating near midnight are chained with their neighbours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1615 -> 608 s, shuffle 8.56 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 0.37 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1007 -> 705 MB; at 6 GB of input CPU 8467 -> 2409 s, shuffle 55.38 -> 5.54 GB, spill 0.17 -> 0.00 GB, read 8.83 -> 2.21 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 1409 -> 503 MB; with hot keys, at 1 GB of input CPU 1598 -> 622 s, shuffle 8.56 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 0.37 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 1007 -> 705 MB.

@@ -1,9 +1,9 @@
 """Gap-based sessions computed without holding one key's rows in one task.
 
-Rows are cut into fixed time chunks per key. Inside each (key, chunk) a running
-count of gaps gives session fragments; the fragments (far fewer than rows) are then
-chained across chunk borders, and a fragment continues the previous session when
-its first row follows the previous fragment's last row within the gap.
+Rows are cut into fixed time chunks per key, and each (key, chunk) into parts at its gaps.
+Most parts are whole sessions, counted where they lie. Only chunks with a row near their
+border can share a session with a neighbour: their parts are chained per key, as one row
+each, and their rows are counted per session afterwards.
 """
 
 from __future__ import annotations
@@ -14,37 +14,50 @@ from pyspark.sql import functions as F
 
 def sessionize(rows: DataFrame, key: str, ts: str, gap_seconds: int,
                chunk_seconds: int = 86400) -> DataFrame:
-    """One row per session: key, session_start, session_end, n_rows, n_movies."""
+    """One row per session: key, session_start, session_end, n_rows, n_movies.
+
+    Rows without a key or a time form sessions too, but their movies are not counted.
+    """
     secs = F.unix_seconds(F.col(ts))
-    base = rows.select(key, ts, "movie_id", secs.alias("__s"),
+    movie = F.when(F.col(key).isNotNull() & secs.isNotNull(), F.col("movie_id"))
+    base = rows.select(key, movie.alias("movie_id"), secs.alias("__s"),
                        F.floor(secs / chunk_seconds).alias("__chunk"))
-    # Identical (key, ts) rows always share a session: count them once for ordering.
-    points = base.groupBy(key, "__chunk", "__s").agg(F.count(F.lit(1)).alias("__n"))
-    in_chunk = Window.partitionBy(key, "__chunk").orderBy("__s")
-    gaps = (F.col("__s") - F.lag("__s").over(in_chunk)) > gap_seconds
-    points = points.withColumn("__brk", F.coalesce(gaps, F.lit(False)).cast("int"))
-    points = points.withColumn("__frag", F.sum("__brk").over(
-        in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-    frags = points.groupBy(key, "__chunk", "__frag").agg(
-        F.min("__s").alias("__first"), F.max("__s").alias("__last"),
-        F.sum("__n").alias("__rows"))
-    chain = Window.partitionBy(key).orderBy("__first")
-    starts = ((F.col("__first") - F.lag("__last").over(chain)) > gap_seconds)
-    frags = frags.withColumn("__new", F.coalesce(starts, F.lit(True)).cast("int"))
-    frags = frags.withColumn("__session", F.sum("__new").over(
-        chain.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = frags.groupBy(key, "__session").agg(
-        F.min("__first").alias("__start"), F.max("__last").alias("__end"),
-        F.sum("__rows").cast("long").alias("n_rows"))
-    # Distinct movies per session: map each row to its fragment's session.
-    frag_of_point = points.select(key, "__chunk", "__s", "__frag")
-    frag_session = frags.select(key, "__chunk", "__frag", "__session")
-    row_sessions = (base.join(frag_of_point, [key, "__chunk", "__s"])
-                    .join(frag_session, [key, "__chunk", "__frag"])
-                    .select(key, "__session", "movie_id"))
-    movies = row_sessions.groupBy(key, "__session").agg(
+    # Ordered by movie too, so every use below needs the same columns and shares one shuffle.
+    in_chunk = Window.partitionBy(key, "__chunk").orderBy("__s", "movie_id")
+    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    all_rows = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    border = F.col("__chunk") * chunk_seconds
+    near_border = ((F.min("__s").over(all_rows) - border < gap_seconds)
+                   | (border + chunk_seconds - F.max("__s").over(all_rows) <= gap_seconds))
+    follows = F.col("__s") - F.lag("__s").over(in_chunk) <= gap_seconds
+    parts = base.withColumns({
+        "__near": F.coalesce(near_border, F.lit(False)),
+        "__first": F.when(follows, None).otherwise(F.col("__s")),
+    }).withColumn("__start", F.max("__first").over(so_far))
+
+    # A part's rows lie in one task, sorted by movie: its last row then holds its counts.
+    # That takes less memory than grouping by movie first.
+    in_part = Window.partitionBy(key, "__chunk", "__start").orderBy("movie_id")
+    all_of_part = in_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    no_movie = F.max(F.col("movie_id").isNull().cast("long")).over(all_of_part)
+    inside = parts.where(~F.col("__near")).select(
+        key, "__start", F.max("__s").over(all_of_part).alias("__end"),
+        F.count(F.lit(1)).over(all_of_part).alias("n_rows"),
+        (F.dense_rank().over(in_part) - no_movie).alias("n_movies"),
+        F.row_number().over(in_part).alias("__row"),
+    ).where(F.col("__row") == F.col("n_rows")).drop("__row")
+
+    near = parts.where("__near")
+    chain = Window.partitionBy(key).orderBy("__start")
+    ends = near.groupBy(key, "__chunk", "__start").agg(F.max("__s").alias("__end"))
+    continues = F.col("__start") - F.lag("__end").over(chain) <= gap_seconds
+    sessions = ends.withColumn("__first", F.when(continues, None).otherwise(F.col("__start"))).select(
+        F.col(key).alias("__key"), F.col("__start").alias("__part"),
+        F.max("__first").over(chain.rowsBetween(Window.unboundedPreceding, 0)).alias("__session"))
+    same_part = F.col(key).eqNullSafe(F.col("__key")) & (F.col("__start") == F.col("__part"))
+    across = near.join(sessions, same_part).groupBy(key, F.col("__session").alias("__start")).agg(
+        F.max("__s").alias("__end"), F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("movie_id").alias("n_movies"))
-    return sessions.join(movies, [key, "__session"], "left").select(
+    return inside.unionByName(across).select(
         key, F.timestamp_seconds("__start").alias("session_start"),
-        F.timestamp_seconds("__end").alias("session_end"), "n_rows",
-        F.coalesce(F.col("n_movies"), F.lit(0)).cast("long").alias("n_movies"))
+        F.timestamp_seconds("__end").alias("session_end"), "n_rows", "n_movies")
