streaming_line_dedupe: write each micro-batch in one pass

Symptom: Each micro-batch of new rating events ran nine stages and was held in memory to be read twice.
Evidence: One pass looked for the greatest file path, another wrote the new events, and three stages more read back the paths of all earlier batches, which become more with every batch.
Fix: The greatest path is noted while the events are written. Earlier paths are read once when the stream starts. Saved stream state and results keep their form.
Effect: at 1 GB of input CPU 1594 -> 1411 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 2.37 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 8520 -> 8326 s, shuffle 12.58 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 35.16 -> 13.92 GB, longest task 80 -> 45 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1638 -> 1513 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 2.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.calendar import utc_day
@@ -175,22 +175,27 @@ def line_dedupe(spark: SparkSession, landing: str, out_dir: str | None = None,
     state = rows.groupBy(*EVENT).agg(F.min(F.struct("path", "line_no")).alias("first"),
                                      F.max("path").alias("last_path"))
 
+    def mark(greatest: str | None, batch_id: int) -> DataFrame:
+        return spark.range(1, numPartitions=1).select(
+            F.lit(greatest).cast("string").alias("greatest"), F.lit(batch_id).alias("id"))
+
+    # Something must be there to be read, also before the first batch.
+    mark(None, -1).write.mode("ignore").parquet(marks)
+    before = None
+
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        # Kept for both writes, so that the state is updated only once.
-        batch.persist()
-        try:
-            append_kept(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def append_kept(batch: DataFrame, batch_id: int) -> None:
-        mark = batch.agg(F.max("last_path").alias("greatest"), F.lit(batch_id).alias("id"))
-        mark.write.mode("overwrite").parquet(f"{marks}/batch={batch_id:012d}")
-        earlier = spark.read.option("recursiveFileLookup", "true").parquet(marks)
-        before = earlier.where(F.col("id") < batch_id).agg(F.max("greatest")).first()[0]
-        new = batch.where(F.col("first.path") > F.lit(before or "")).select(
+        nonlocal before
+        if before is None:
+            earlier = spark.read.schema("greatest string, id int").option("recursiveFileLookup", "true").parquet(marks)
+            before = earlier.where(F.col("id") < batch_id).agg(F.max("greatest")).first()[0] or ""
+        # Found while the new events are written, so the state is updated once and nothing is kept in memory.
+        seen = Observation()
+        new = batch.observe(seen, F.max("last_path").alias("greatest")).where(F.col("first.path") > before).select(
             F.col("first.path").alias("path"), F.col("first.line_no").alias("line_no"), *EVENT)
         new.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
+        greatest = seen.get["greatest"]
+        mark(greatest, batch_id).write.mode("overwrite").parquet(f"{marks}/batch={batch_id:012d}")
+        before = max(before, greatest or "")
 
     _run_batches(state, append_new, ckpt)
     return spark.read.option("recursiveFileLookup", "true").parquet(out)
