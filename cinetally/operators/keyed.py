@@ -24,14 +24,17 @@ def merge_counts(partials: DataFrame, key: str, count: str = "count") -> DataFra
     return partials.groupBy(key).agg(F.sum(count).cast("long").alias(count))
 
 
-def count_and_mean(ratings: DataFrame, key: str = "movie_id",
-                   count_name: str = "review_count", mean_name: str = "avg_rating") -> DataFrame:
-    """Per key: number of non-null ratings and their unrounded mean."""
-    rated = ratings.where(F.col("rating").isNotNull())
-    return rated.groupBy(key).agg(
-        F.count("rating").alias(count_name),
-        F.avg("rating").alias(mean_name),
-    )
+def count_and_mean(ratings: DataFrame, key: str = "movie_id", count_name: str = "review_count",
+                   mean_name: str = "avg_rating", rows_name: str | None = None) -> DataFrame:
+    """Per key: number of non-null ratings and their unrounded mean.
+
+    With ``rows_name``, rows with a null rating are counted too, under that name; a key
+    that has only such rows then stays, with a null mean.
+    """
+    aggregates = [F.count("rating").alias(count_name), F.avg("rating").alias(mean_name)]
+    if rows_name:
+        return ratings.groupBy(key).agg(*aggregates, F.count(F.lit(1)).alias(rows_name))
+    return ratings.where(F.col("rating").isNotNull()).groupBy(key).agg(*aggregates)
 
 
 def having_thresholds(stats: DataFrame, count_col: str = "review_count",

@@ -19,13 +19,23 @@ POPULARITY_ORDER = ["review_count", "movie_id"]
 TOP_RATED_ORDER = ["avg_rating", "movie_id"]
 
 
-def popularity(ratings: DataFrame, catalog: DataFrame, keep_unmatched: bool = True) -> DataFrame:
+def movie_totals(ratings: DataFrame) -> DataFrame:
+    """Per movie, what both reports below need of its ratings, from one pass over them."""
+    return count_and_mean(ratings, rows_name="n_rows")
+
+
+def popularity(ratings: DataFrame, catalog: DataFrame, keep_unmatched: bool = True,
+               summed: bool = False) -> DataFrame:
     """Every rated movie with its number of rating rows and its catalog title.
 
     Rows with a null rating count; movies without ratings do not appear; an id
-    missing from the catalog keeps a null title unless ``keep_unmatched`` is off.
+    missing from the catalog keeps a null title unless ``keep_unmatched`` is off. With
+    ``summed``, ``ratings`` come from ``movie_totals``.
     """
-    counts = count_by_key(ratings, "movie_id", "review_count")
+    if summed:
+        counts = ratings.select("movie_id", F.col("n_rows").alias("review_count"))
+    else:
+        counts = count_by_key(ratings, "movie_id", "review_count")
     return (attach_titles(counts, catalog, keep_unmatched)
             .select("movie_id", "title", "review_count"))
 
@@ -36,9 +46,12 @@ def popularity_line(rows: DataFrame) -> Column:
 
 
 def top_rated(ratings: DataFrame, catalog: DataFrame, count_above: int = 10,
-              rating_above: float = 4.0, keep_unmatched: bool = True) -> DataFrame:
-    """Movies with more than ``count_above`` non-null ratings and a mean above ``rating_above``."""
-    stats = having_thresholds(count_and_mean(ratings), count_above=count_above,
+              rating_above: float = 4.0, keep_unmatched: bool = True, summed: bool = False) -> DataFrame:
+    """Movies with more than ``count_above`` non-null ratings and a mean above ``rating_above``.
+
+    With ``summed``, ``ratings`` come from ``movie_totals``.
+    """
+    stats = having_thresholds(ratings if summed else count_and_mean(ratings), count_above=count_above,
                               mean_above=rating_above)
     return (attach_titles(stats, catalog, keep_unmatched)
             .select("movie_id", "title", "avg_rating", "review_count"))

@@ -28,16 +28,19 @@ REPORTS = ("popularity_ranking", "top_rated", "review_counts", "word_count")
 
 
 def popularity_ranking(spark: SparkSession, folder: str, out_dir: str | None = None,
-                       single_file: bool = False, keep_unmatched: bool = True) -> DataFrame:
+                       single_file: bool = False, keep_unmatched: bool = True,
+                       totals: DataFrame | None = None) -> DataFrame:
     """Stage per-movie counts with titles, write the ordered report, return the rows.
 
     The report goes to ``out_dir`` (which must not exist): one line per movie,
     ``00011<TAB>Title``, least rated first, ties by movie id. Movies that the catalog lacks
-    have no title, or are left out if ``keep_unmatched`` is off.
+    have no title, or are left out if ``keep_unmatched`` is off. The folder's ratings are not
+    read if their ``movie_totals`` are given.
     """
     out = out_dir or fresh_dir(spark, "popularity_ranking")
-    per_movie = review_ops.popularity(inputs.ratings(spark, folder, numbered=False), inputs.catalog(spark, folder),
-                                      keep_unmatched)
+    ratings = inputs.ratings(spark, folder, numbered=False) if totals is None else totals
+    per_movie = review_ops.popularity(ratings, inputs.catalog(spark, folder), keep_unmatched,
+                                      summed=totals is not None)
     staged = stage(per_movie, fresh_dir(spark, "popularity_ranking-staged"))
     write_report(staged, review_ops.popularity_line(staged), review_ops.POPULARITY_ORDER,
                  out, single_file)
@@ -46,11 +49,16 @@ def popularity_ranking(spark: SparkSession, folder: str, out_dir: str | None = N
 
 def top_rated(spark: SparkSession, folder: str, out_dir: str | None = None,
               count_above: int = 10, rating_above: float = 4.0,
-              single_file: bool = False, keep_unmatched: bool = True) -> DataFrame:
-    """Stage the filtered per-movie aggregate, write the ordered report, return the rows."""
+              single_file: bool = False, keep_unmatched: bool = True,
+              totals: DataFrame | None = None) -> DataFrame:
+    """Stage the filtered per-movie aggregate, write the ordered report, return the rows.
+
+    The folder's ratings are not read if their ``movie_totals`` are given.
+    """
     out = out_dir or fresh_dir(spark, "top_rated")
-    rows = review_ops.top_rated(inputs.ratings(spark, folder, numbered=False), inputs.catalog(spark, folder),
-                                count_above, rating_above, keep_unmatched)
+    ratings = inputs.ratings(spark, folder, numbered=False) if totals is None else totals
+    rows = review_ops.top_rated(ratings, inputs.catalog(spark, folder), count_above, rating_above,
+                                keep_unmatched, summed=totals is not None)
     staged = stage(rows, fresh_dir(spark, "top_rated-staged"))
     write_report(staged, review_ops.top_rated_line(staged), review_ops.TOP_RATED_ORDER,
                  out, single_file)
@@ -86,8 +94,11 @@ def reports_from_files(spark: SparkSession, folder: str, out_dir: str | None = N
     left out of the two reports with titles.
     """
     files, out = TextFolder(folder), out_dir or fresh_dir(spark, "reports")
-    popularity_ranking(spark, files, os.path.join(out, "popularity_ranking"), keep_unmatched=False)
-    top_rated(spark, files, os.path.join(out, "top_rated"), keep_unmatched=False)
+    # Both reports with titles share one reading of the rating files.
+    totals = stage(review_ops.movie_totals(inputs.ratings(spark, files, numbered=False)),
+                   fresh_dir(spark, "movie_totals"))
+    popularity_ranking(spark, files, os.path.join(out, "popularity_ranking"), keep_unmatched=False, totals=totals)
+    top_rated(spark, files, os.path.join(out, "top_rated"), keep_unmatched=False, totals=totals)
     review_counts(spark, files, os.path.join(out, "review_counts"))
     word_count(spark, files, os.path.join(out, "word_count"))
     written = [read_text_files(spark, os.path.join(out, name), across_files=True).select(

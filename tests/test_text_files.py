@@ -1,7 +1,7 @@
 """Text files read in splits: names, line numbers and jobs that run on them."""
 
 from cinetally.__main__ import main
-from cinetally.plans import core
+from cinetally.plans import core, inputs
 from cinetally.sources.tables import TextFolder, read_text_files
 
 
@@ -47,3 +47,23 @@ def test_reports_from_text_files(spark, tmp_path):
     main(["word_count", str(tmp_path / "in"), str(tmp_path / "rows"), "--text-files", "--report", str(tmp_path / "words")])
     assert spark.read.text(str(tmp_path / "words")).count() == 2
     assert core.ingest_ratings(spark, TextFolder(tmp_path / "in")).where("line_no > 0").count() == 13
+
+
+def test_reports_with_titles_share_one_reading_of_the_ratings(spark, tmp_path, monkeypatch):
+    # Made-up files: movie 1 is rated well, movie 2 has no readable rating and movie 3 is not in the catalog.
+    files = {"movie_lines/m.csv": ["1,One,Drama", '2,"Two, too",Drama'], "text_lines/t.txt": ["a b a"],
+             "rating_lines/r.csv": [f"{i},{movie},{rating},{i}" for i in range(12)
+                                    for movie, rating in ((1, 4.5), (2, "x"), (3, 5))] + ["1,1,,1"]}
+    for name, lines in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True)
+        (tmp_path / "in" / name).write_text("\n".join(lines) + "\n")
+    read, real = [], inputs.ratings
+    monkeypatch.setattr(inputs, "ratings", lambda *a, **b: read.append(a) or real(*a, **b))
+    rows = core.reports_from_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).orderBy("report", "line_no")
+    found = {}
+    for row in rows.collect():
+        found.setdefault(row.report, []).append(row.line)
+    assert found == {
+        "popularity_ranking": ["00012\tTwo, too", "00013\tOne"], "top_rated": ['One\t 4.5 12'],
+        "review_counts": ["1\t13", "2\t12", "3\t12"], "word_count": ["a\t2", "b\t1"]}
+    assert len(read) == 1
